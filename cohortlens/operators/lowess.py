@@ -147,7 +147,7 @@ def lowess(points: DataFrame, x: str, y: str, group: list[str] | None = None,
              .select(*gnames, "n", "y_scale",
                      F.least(F.greatest(F.floor(F.lit(frac) * F.col("n") + F.lit(1e-10)),
                                         F.lit(2)), F.col("n")).cast("bigint").alias("k")))
-    per_x = _cut(per_x.join(sizes.select(*gnames, "n", "k"), gnames))
+    per_x = per_x.join(sizes.select(*gnames, "n", "k"), gnames)
 
     group_fields = [f for f in per_x.schema.fields if f.name in gnames]
     fit_schema = _fit_schema(group_fields)
