@@ -55,7 +55,7 @@ def read_count(c) -> Column:
     of range."""
     text = strip(F.regexp_replace(_col(c), ",", ""))
     return F.when(text.rlike(DECIMAL_PATTERN),
-                  text.try_cast("decimal(38,6)").try_cast("bigint"))
+                  text.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def first_year(c) -> Column:

@@ -36,10 +36,18 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -
     return path
 
 
+# Marker the reader gives a quoted empty field, so that '' and NULL stay
+# apart on read-back; it is turned back into '' right after the scan.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a declared schema; columns are taken by
     position, so display headers map back to internal names."""
     options = dict(CSV_OPTIONS)
-    options["emptyValue"] = ""
+    options["emptyValue"] = _EMPTY_MARK
     options["mode"] = "FAILFAST"
-    return spark.read.schema(schema).options(**options).csv(path)
+    df = spark.read.schema(schema).options(**options).csv(path)
+    restored = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+                for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(restored) if restored else df
