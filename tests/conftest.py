@@ -27,7 +27,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cohortlens-tests-")
     session = build_session(
         master="local[4]", shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        extra={"spark.driver.memory": "6g",
+               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
     session.stop()

@@ -76,3 +76,37 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_), (actual.columns[i], ra, re_)
             else:
                 assert x == y, (actual.columns[i], ra, re_)
+
+
+def assert_same_rows_in_duckdb(parquet_dir: str, data_dir: str, sql: str, float_digits: int = 6):
+    """Compare a large Spark result written as Parquet with the SQL result
+    inside DuckDB: equal row counts and no row left over either way, with
+    doubles rounded to ``float_digits`` decimals."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    con.execute(f"CREATE VIEW actual_raw AS SELECT * FROM read_parquet('{parquet_dir}/*.parquet')")
+    con.execute(f"CREATE VIEW expected_raw AS {sql}")
+    cols = con.execute("DESCRIBE actual_raw").fetchall()
+    exp_cols = [r[0] for r in con.execute("DESCRIBE expected_raw").fetchall()]
+    assert [c[0] for c in cols] == exp_cols, ([c[0] for c in cols], exp_cols)
+
+    def proj(view):
+        out = []
+        for name, typ, *_ in cols:
+            q = f'"{name}"'
+            if typ in ("DOUBLE", "FLOAT"):
+                out.append(f"round({q}, {float_digits}) AS {q}")
+            elif typ.startswith("TIMESTAMP"):
+                out.append(f"CAST({q} AS TIMESTAMPTZ) AS {q}")
+            else:
+                out.append(q)
+        return f"SELECT {', '.join(out)} FROM {view}"
+
+    n_a = con.execute("SELECT count(*) FROM actual_raw").fetchall()[0][0]
+    n_e = con.execute("SELECT count(*) FROM expected_raw").fetchall()[0][0]
+    assert n_a == n_e, f"row counts differ: {n_a} vs {n_e}"
+    extra = con.execute(f"SELECT count(*) FROM ({proj('actual_raw')} EXCEPT ALL {proj('expected_raw')})").fetchall()[0][0]
+    missing = con.execute(f"SELECT count(*) FROM ({proj('expected_raw')} EXCEPT ALL {proj('actual_raw')})").fetchall()[0][0]
+    assert extra == 0 and missing == 0, f"{extra} rows only in the job result, {missing} only in the SQL result"
