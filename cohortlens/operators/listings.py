@@ -32,30 +32,35 @@ def is_json_object(body) -> "F.Column":
     return (F.json_object_keys(body).isNotNull() & stripped.endswith(F.lit("}"))).eqNullSafe(F.lit(True))
 
 
+def classify_polls(listings: DataFrame) -> DataFrame:
+    """Per-row poll fields: ``usable``, a quarantine ``reason`` (NULL when
+    usable), the trimmed ``job_id`` and the parsed ``runs`` array.  Row-wise
+    only, so it also runs on a stream."""
+    status_ok = F.col("status_code") == 200
+    valid = is_json_object(F.col("body"))
+    reason = (F.when(~status_ok, F.lit("http_status"))
+              .when(~valid, F.lit("invalid_json")))
+    return (listings
+            .select("poll_id", "scrape_id", "instance", "job_key",
+                    text.strip("job_key").alias("job_id"), "scraped_at", "received_at",
+                    "status_code", reason.alias("reason"),
+                    F.when(reason.isNull(), F.from_json("body", schemas.RUN_LIST_BODY)["runs"])
+                    .alias("runs"))
+            .withColumn("usable", F.col("reason").isNull()))
+
+
 def parse_polls(listings: DataFrame) -> DataFrame:
-    """One row per distinct poll with ``usable``, a quarantine ``reason``
-    (NULL when usable), ``scrape_usable`` (all polls of its scrape usable),
-    the trimmed ``job_id`` and the parsed ``runs`` array.
+    """One row per distinct poll with the fields of ``classify_polls`` and
+    ``scrape_usable`` (all polls of its scrape usable).
 
     Polls are clustered by scrape once; the duplicate filter and the
     scrape-wide check both run on that clustering without another shuffle.
     """
-    status_ok = F.col("status_code") == 200
-    valid = is_json_object(F.col("body"))
-    reason = (F.when(~status_ok, F.lit("http_status"))
-              .when(~valid, F.lit("invalid_json")))
     by_scrape = listings.repartition("scrape_id")
     first_copy = F.row_number().over(Window.partitionBy("scrape_id", "poll_id").orderBy("received_at"))
-    polls = (by_scrape
-             .withColumn("_copy", first_copy)
-             .filter(F.col("_copy") == 1)
-             .select("poll_id", "scrape_id", "instance", "job_key",
-                     text.strip("job_key").alias("job_id"), "scraped_at", "received_at",
-                     "status_code", reason.alias("reason"),
-                     F.when(reason.isNull(), F.from_json("body", schemas.RUN_LIST_BODY)["runs"])
-                     .alias("runs")))
-    scrape_ok = F.min(F.col("reason").isNull().cast("int")).over(Window.partitionBy("scrape_id")) == 1
-    return polls.withColumn("usable", F.col("reason").isNull()).withColumn("scrape_usable", scrape_ok)
+    polls = classify_polls(by_scrape.withColumn("_copy", first_copy).filter(F.col("_copy") == 1))
+    scrape_ok = F.min(F.col("usable").cast("int")).over(Window.partitionBy("scrape_id")) == 1
+    return polls.withColumn("scrape_usable", scrape_ok)
 
 
 def quarantine(polls: DataFrame) -> DataFrame:
@@ -86,19 +91,24 @@ def ingest_columns(runs: DataFrame) -> DataFrame:
                        "start_time", "end_time", "life_cycle_state", "result_state", "attempt_number")
 
 
-def metric_samples(polls: DataFrame) -> DataFrame:
-    """The exporter's two samples per listed run of every sample-yielding
-    scrape: duration in seconds and coded state."""
-    runs = listed_runs(polls, scrape_wide=True)
+def samples_of(runs: DataFrame, *extra: str) -> DataFrame:
+    """Two samples per listed run: duration in seconds and coded state,
+    at the scrape time, with any ``extra`` columns carried along."""
     state = R.result_or_unknown("result_state")
     both = F.array(
         F.struct(F.lit(DURATION_METRIC).alias("metric"), F.lit(None).cast("string").alias("state"),
                  R.duration_seconds().alias("value")),
         F.struct(F.lit(STATE_METRIC).alias("metric"), state.alias("state"),
                  R.state_code(state).cast("double").alias("value")))
-    return (runs.select(F.col("scraped_at").alias("ts"), "instance", "job_id", "run_id",
+    return (runs.select(F.col("scraped_at").alias("ts"), "instance", "job_id", "run_id", *extra,
                         F.inline(both))
-            .select("ts", "instance", "job_id", "run_id", "metric", "state", "value"))
+            .select("ts", "instance", "job_id", "run_id", "metric", "state", "value", *extra))
+
+
+def metric_samples(polls: DataFrame) -> DataFrame:
+    """The exporter's two samples per listed run of every sample-yielding
+    scrape: duration in seconds and coded state."""
+    return samples_of(listed_runs(polls, scrape_wide=True))
 
 
 def attach_target_labels(samples: DataFrame, exporters: DataFrame) -> DataFrame:
@@ -172,15 +182,21 @@ def failing_job_samples(polls: DataFrame) -> DataFrame:
             .select("job_id", "scraped_at", "instance", "failed_runs"))
 
 
+def with_failure_flag(polls: DataFrame) -> DataFrame:
+    """Add ``lists_failed``: the poll lists at least one FAILED run."""
+    runs_failed = F.exists(F.coalesce(F.col("runs"), F.array()),
+                           lambda r: r["state"]["result_state"].eqNullSafe(F.lit("FAILED")))
+    return polls.withColumn("lists_failed", runs_failed)
+
+
 def condition_series(polls: DataFrame) -> DataFrame:
     """Per exporter, job and scrape time, whether the alert condition holds:
     the job's poll in a sample-yielding scrape lists a failed run.  Failed
     scrapes of the exporter appear as not holding for each of its jobs, so
     they end an episode even when the job itself was not polled."""
-    runs_failed = F.exists(F.coalesce(F.col("runs"), F.array()),
-                           lambda r: r["state"]["result_state"].eqNullSafe(F.lit("FAILED")))
-    per_poll = polls.select("instance", "job_id", "scraped_at",
-                            (F.col("scrape_usable") & runs_failed).alias("holds"))
+    flagged = polls if "lists_failed" in polls.columns else with_failure_flag(polls)
+    per_poll = flagged.select("instance", "job_id", "scraped_at",
+                              (F.col("scrape_usable") & F.col("lists_failed")).alias("holds"))
     jobs = polls.select("instance", "job_id").distinct()
     failed_scrapes = (polls.filter(~F.col("scrape_usable"))
                       .select("instance", "scraped_at").distinct())

@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock for all date/hour bucketing,
-# adaptive execution for runtime coalescing and skew splitting, and no web UI.
+# adaptive execution for runtime coalescing and skew splitting, no web UI,
+# and streaming state kept in RocksDB so large keyed state spills to disk
+# instead of living on the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
