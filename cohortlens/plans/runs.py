@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import run_samples
+from cohortlens.operators import run_samples, schedules
 from cohortlens.operators import runs as ops
 from cohortlens.operators.profile import profile_columns
 from cohortlens.sources.tables import job_defs, job_runs
@@ -129,3 +129,11 @@ def history_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained-failure alerts backfilled from the run history."""
     runs = _runs(spark, data_dir, ["job_id", "start_time", "end_time", "result_state"])
     return run_samples.history_failure_alerts(runs)
+
+
+def missed_schedule_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled fire times of periodic jobs that no scheduled run served,
+    checked over the span of the run export."""
+    runs = job_runs(spark, data_dir).select("job_id", "start_time", "trigger")
+    first_ms, last_ms = schedules.observed_period(runs)
+    return schedules.missed_schedule_runs(runs, job_defs(spark, data_dir), first_ms, last_ms)
