@@ -3,7 +3,8 @@
 The export holds several rows per run (one per export); ``current_runs``
 reduces it to each run's newest export with a partially aggregated
 ``max_by``.  Per-job reports are grouped aggregates; ordered per-job logic
-(streaks, concurrency, visibility) uses windows partitioned by job.
+(streaks, concurrency) runs as two-level running sums over (job, day), so a
+busy job is spread over its days instead of one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas
 from cohortlens.functions import runs as R
 from cohortlens.operators.latest import latest_per_key
+from cohortlens.operators.prefix import running_sums
 
 STATE_FIELDS = ["life_cycle_state", "result_state", "state_message", "user_cancelled_or_timedout"]
 
@@ -159,9 +161,8 @@ def _running_in_progress(runs: DataFrame) -> DataFrame:
     ends = (runs.filter(F.col("end_time") != 0)
             .select("job_id", "run_id", end_eff.alias("t"),
                     F.lit(-1).alias("delta"), F.lit(False).alias("is_start")))
-    w = (Window.partitionBy("job_id").orderBy("t")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return starts.unionByName(ends).withColumn("in_progress", F.sum("delta").over(w))
+    return running_sums(starts.unionByName(ends), ["job_id"], ["t"], {"in_progress": F.col("delta")},
+                        R.floor_to("t", R.MS_PER_DAY), frame="range")
 
 
 def concurrency_limit_breaches(runs: DataFrame, job_defs: DataFrame) -> DataFrame:
@@ -183,9 +184,8 @@ def concurrent_runs_peak(runs: DataFrame) -> DataFrame:
     spans = runs.filter(F.col("end_time") > F.col("start_time"))
     events = (spans.select("job_id", F.col("start_time").alias("t"), F.lit(1).alias("delta"))
               .unionByName(spans.select("job_id", F.col("end_time").alias("t"), F.lit(-1).alias("delta"))))
-    w = (Window.partitionBy("job_id").orderBy("t", "delta")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = events.withColumn("n", F.sum("delta").over(w))
+    running = running_sums(events, ["job_id"], ["t", "delta"], {"n": F.col("delta")},
+                           R.floor_to("t", R.MS_PER_DAY))
     best = running.groupBy("job_id").agg(
         F.max(F.struct(F.col("n"), (-F.col("t")).alias("neg_t"))).alias("b"))
     return best.select("job_id", F.col("b.n").cast("bigint").alias("peak_concurrent"),
@@ -201,14 +201,12 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     job's next success, found by an equi-join on its ordinal."""
     done = runs.filter(F.col("result_state").isNotNull()).select(
         "job_id", "run_id", "start_time", "end_time", "result_state")
-    w = (Window.partitionBy("job_id").orderBy("start_time", "run_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     failed = F.col("result_state") == "FAILED"
     success = F.col("result_state") == "SUCCESS"
-    seq = done.select(
-        "*",
-        F.sum(F.when(failed, 0).otherwise(1)).over(w).alias("streak_no"),
-        F.sum(F.when(success, 1).otherwise(0)).over(w).alias("successes_before"))
+    seq = running_sums(
+        done, ["job_id"], ["start_time", "run_id"],
+        {"streak_no": F.when(failed, 0).otherwise(1), "successes_before": F.when(success, 1).otherwise(0)},
+        R.floor_to("start_time", R.MS_PER_DAY))
     streaks = (seq.filter(failed)
                .groupBy("job_id", "streak_no")
                .agg(F.min_by("run_id", F.struct("start_time", "run_id")).alias("first_run_id"),
