@@ -1,4 +1,4 @@
-"""Running sums per key that do not put a busy key in one task.
+"""Running sums, maxima and leads per key that do not put a busy key in one task.
 
 A window partitioned by key alone sends all of a key's rows to one task, so
 a key holding a large share of the data serialises that share.  Here the
@@ -7,6 +7,9 @@ start times): each chunk's running sums are a window partitioned by
 (key, chunk), and each chunk's offset is the sum of the totals of the key's
 earlier chunks, from a partially aggregated ``groupBy`` and a window over
 one row per (key, chunk).  The result equals the single ordered pass.
+Running maxima combine the same way; a ``lead`` looks past the end of its
+chunk into the first rows of the key's next chunks, of which it keeps at
+most ``n`` per chunk.
 """
 
 from __future__ import annotations
@@ -15,6 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
+# stands in for a NULL chunk; NULL ordering values sort first, and so does it
+NULL_CHUNK = -(2 ** 63)
+
+
+def _with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
+    return df.withColumn(CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(NULL_CHUNK)))
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list, sums: dict[str, Column],
@@ -22,21 +31,77 @@ def running_sums(df: DataFrame, keys: list[str], order: list, sums: dict[str, Co
     """``df`` with one column per entry of ``sums``: the sum of that
     expression over the key's rows up to and including the current one in
     ``order``.  ``chunk`` must not decrease along ``order`` within a key
-    (a coarsened first ordering column).  The summed expressions must not
-    be NULL.  ``frame="range"`` counts rows tied on the (single) ordering
+    (a coarsened first ordering column).  Keys and summed expressions must
+    not be NULL.  ``frame="range"`` counts rows tied on the (single) ordering
     column together, as a range frame does."""
     bound = (Window.unboundedPreceding, Window.currentRow)
     inner = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     inner = inner.rangeBetween(*bound) if frame == "range" else inner.rowsBetween(*bound)
-    chunked = df.withColumn(CHUNK, chunk)
-    local = chunked.select("*", *[F.sum(expr).over(inner).alias(name) for name, expr in sums.items()])
-    totals = chunked.groupBy(*keys, CHUNK).agg(*[F.sum(expr).alias(name) for name, expr in sums.items()])
+    local = _with_chunk(df, chunk).select(
+        "*", *[F.sum(expr).over(inner).alias(name) for name, expr in sums.items()])
+    # per-chunk totals from the windowed rows, which are already partitioned
+    # by (key, chunk): no second pass over the input and no extra shuffle
+    totals = local.groupBy(*keys, CHUNK).agg(*[F.sum(expr).alias(name) for name, expr in sums.items()])
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(k).alias(f"_key_{k}") for k in [*keys, CHUNK]],
+    offsets = totals.select(*_chunk_keys(keys),
                             *[F.coalesce(F.sum(name).over(earlier), F.lit(0))
                               .alias(f"_before_{name}") for name in sums])
-    # null-safe, so rows with a NULL key or ordering value keep their sums
-    on = [local[k].eqNullSafe(offsets[f"_key_{k}"]) for k in [*keys, CHUNK]]
-    joined = local.join(offsets, on)
+    joined = _join_on_chunk(local, offsets, keys)
     return joined.select(*df.columns, *[(F.col(name) + F.col(f"_before_{name}")).alias(name)
                                         for name in sums])
+
+
+def _join_on_chunk(local: DataFrame, per_chunk: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows joined to their (key, chunk) row of ``per_chunk``, whose key
+    columns are named ``_key_<column>``.  A plain equi-join on the columns
+    the rows are already partitioned by, so only the small per-chunk side
+    moves."""
+    on = [local[k] == per_chunk[f"_key_{k}"] for k in [*keys, CHUNK]]
+    return local.join(per_chunk, on)
+
+
+def _chunk_keys(keys: list[str]) -> list[Column]:
+    return [F.col(k).alias(f"_key_{k}") for k in [*keys, CHUNK]]
+
+
+def running_max_before(df: DataFrame, keys: list[str], order: list, value: Column, name: str,
+                       chunk: Column) -> DataFrame:
+    """``df`` with ``name``: the largest ``value`` among the key's rows
+    strictly before the current one in ``order`` (NULL for the first)."""
+    chunked = _with_chunk(df, chunk).withColumn("_value", value)
+    inner = (Window.partitionBy(*keys, CHUNK).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    local = chunked.withColumn("_local", F.max("_value").over(inner))
+    totals = local.groupBy(*keys, CHUNK).agg(F.max("_value").alias("_most"))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*_chunk_keys(keys), F.max("_most").over(earlier).alias("_before"))
+    joined = _join_on_chunk(local, offsets, keys)
+    return joined.select(*df.columns, F.greatest("_local", "_before").alias(name))
+
+
+def lead_across(df: DataFrame, keys: list[str], order: list, value: Column, n: int, name: str,
+                chunk: Column) -> DataFrame:
+    """``df`` with ``name``: ``value`` at the row ``n`` places later in the
+    key's ``order`` (NULL past the key's last row).  ``order`` must be
+    unique within a key and keys must not be NULL.  A row near the end of its chunk finds its partner
+    among the first ``n`` rows of each of the key's next ``n`` chunks, which
+    together hold at least ``n`` rows."""
+    chunked = _with_chunk(df, chunk).withColumn("_value", value)
+    inner = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    local = chunked.select("*", F.lead("_value", n).over(inner).alias("_local"),
+                           F.row_number().over(inner).alias("_pos"))
+    head = F.when(F.col("_pos") <= n, F.struct(F.col("_pos"), F.col("_value")))
+    per_chunk = local.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_size"),
+                                                F.collect_list(head).alias("_heads"))
+    later = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, n)
+    tagged = F.transform("_heads", lambda h: F.struct(F.col(CHUNK).alias("chunk"),
+                                                      h["_pos"].alias("pos"), h["_value"].alias("value")))
+    following = per_chunk.select(*_chunk_keys(keys), "_size",
+                                 F.array_sort(F.flatten(F.collect_list(tagged).over(later)))
+                                 .alias("_following"))
+    joined = _join_on_chunk(local, following, keys)
+    past_end = F.col("_pos") + F.lit(n) - F.col("_size")
+    from_later = F.when(past_end <= F.size("_following"),
+                        F.element_at("_following", past_end.cast("int"))["value"])
+    return joined.select(*df.columns,
+                         F.when(past_end <= 0, F.col("_local")).otherwise(from_later).alias(name))

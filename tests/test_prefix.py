@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.prefix import running_sums
+from cohortlens.operators.prefix import lead_across, running_max_before, running_sums
 from cohortlens.sources.tables import job_runs
 from frames import assert_same_rows
 
@@ -60,3 +60,31 @@ def test_run_history_by_day(spark, data_root):
                           F.floor(F.col("start_time") / 86_400_000))
     expected = _plain(runs, ["job_id"], ["start_time", "run_id"], sums, "rows")
     assert_same_rows(actual.toPandas(), expected.toPandas())
+
+
+def _unique_rows():
+    """Rows with a unique (t, id) order per key; the value is sometimes NULL."""
+    rng = random.Random(11)
+    rows = [("hot" if i % 5 else rng.choice(["a", "b"]), rng.randrange(0, 80), i,
+             None if rng.random() < 0.1 else rng.randrange(-50, 50)) for i in range(300)]
+    # a key with a single row, and one whose rows sit in chunks far apart
+    rows += [("lone", 3, 900, 4), ("sparse", 0, 901, 1), ("sparse", 79, 902, 2), ("sparse", 40, 903, 3)]
+    return rows
+
+
+def test_running_max_before_matches_single_window(spark):
+    df = spark.createDataFrame(_unique_rows(), "k string, t int, id int, v int")
+    actual = running_max_before(df, ["k"], ["t", "id"], F.col("v"), "reach", F.floor(F.col("t") / 10))
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("reach", F.max("v").over(w))
+    assert_same_rows(actual.toPandas(), expected.toPandas())
+
+
+def test_lead_across_chunks_matches_single_window(spark):
+    df = spark.createDataFrame(_unique_rows(), "k string, t int, id int, v int")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    for n in (1, 5, 12):
+        # narrow chunks, so a partner often lies several chunks ahead
+        actual = lead_across(df, ["k"], ["t", "id"], F.col("v"), n, "ahead", F.floor(F.col("t") / 3))
+        expected = df.withColumn("ahead", F.lead("v", n).over(w))
+        assert_same_rows(actual.toPandas(), expected.toPandas())
