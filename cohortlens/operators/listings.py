@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas
 from cohortlens.functions import runs as R
 from cohortlens.functions import text
+from cohortlens.operators.prefix import lag_across, lead_across, running_sums
 from cohortlens.operators.run_samples import alert_text
 
 EPISODE_GAP_S = 45
@@ -209,18 +210,22 @@ def failure_episodes(polls: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
     """Holding scrapes numbered into episodes: maximal series of holding
     scrapes, each at most ``gap_s`` after the one before, broken by any
     scrape where the condition does not hold."""
-    series = condition_series(polls)
-    w = Window.partitionBy("instance", "job_id").orderBy("scraped_at")
-    prev_ts = F.lag("scraped_at").over(w)
-    prev_holds = F.lag("holds").over(w)
+    # one boolean per (exporter, job, scrape); the chunked passes below read
+    # it several times, so keep it in the checkpoint folder instead of
+    # parsing the run lists again for each read
+    series = condition_series(polls).checkpoint(eager=True)
+    keys = ["instance", "job_id"]
+    day = F.floor(F.unix_seconds("scraped_at") / F.lit(86_400))
+    with_prev = lag_across(series, keys, ["scraped_at"], F.struct("scraped_at", "holds"), 1, "_prev", day)
+    prev_ts = F.col("_prev.scraped_at")
     gap = F.unix_micros("scraped_at") - F.unix_micros(prev_ts)
-    starts = F.col("holds") & (prev_ts.isNull() | ~prev_holds | (gap > F.lit(gap_s * 1_000_000)))
-    marked = series.withColumn("_start", starts.cast("int"))
-    numbered = marked.withColumn("_episode", F.sum("_start").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = F.col("holds") & (prev_ts.isNull() | ~F.col("_prev.holds")
+                               | (gap > F.lit(gap_s * 1_000_000)))
+    marked = with_prev.withColumn("_start", starts.cast("int"))
+    numbered = running_sums(marked, keys, ["scraped_at"], {"_episode": F.col("_start")}, day)
     holding = numbered.filter(F.col("holds"))
-    first = F.min("scraped_at").over(Window.partitionBy("instance", "job_id", "_episode"))
-    return holding.select("instance", "job_id", "scraped_at", first.alias("active_at"))
+    first = holding.groupBy(*keys, "_episode").agg(F.min("scraped_at").alias("active_at"))
+    return holding.join(first, [*keys, "_episode"]).select(*keys, "scraped_at", "active_at")
 
 
 def alert_states(episodes: DataFrame, hold_s: int = HOLD_S) -> DataFrame:
@@ -256,8 +261,8 @@ def scrape_gaps(listings: DataFrame, interval_s: int = SCRAPE_INTERVAL_S,
     an exporter, with the number of scrapes missed."""
     scrapes = listings.select("instance", "scrape_id", "scraped_at").distinct() \
         .select("instance", "scraped_at").distinct()
-    w = Window.partitionBy("instance").orderBy("scraped_at")
-    nxt = scrapes.withColumn("gap_end", F.lead("scraped_at").over(w))
+    day = F.floor(F.unix_seconds("scraped_at") / F.lit(86_400))
+    nxt = lead_across(scrapes, ["instance"], ["scraped_at"], F.col("scraped_at"), 1, "gap_end", day)
     gap_us = F.unix_micros("gap_end") - F.unix_micros("scraped_at")
     return (nxt.filter(F.col("gap_end").isNotNull() & (gap_us > F.lit(tolerance_s * 1_000_000)))
             .select("instance", F.col("scraped_at").alias("gap_start"), "gap_end",

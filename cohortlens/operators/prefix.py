@@ -105,3 +105,12 @@ def lead_across(df: DataFrame, keys: list[str], order: list, value: Column, n: i
                         F.element_at("_following", past_end.cast("int"))["value"])
     return joined.select(*df.columns,
                          F.when(past_end <= 0, F.col("_local")).otherwise(from_later).alias(name))
+
+
+def lag_across(df: DataFrame, keys: list[str], order: list[str], value: Column, n: int, name: str,
+               chunk: Column) -> DataFrame:
+    """``df`` with ``name``: ``value`` at the row ``n`` places earlier in the
+    key's ascending ``order`` (NULL before the key's first row): the
+    chunked lead over the reversed order.  ``order`` must be unique within
+    a key and its first column must not be NULL."""
+    return lead_across(df, keys, [F.col(c).desc() for c in order], value, n, name, -chunk)

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.prefix import lead_across, running_max_before, running_sums
+from cohortlens.operators.prefix import lag_across, lead_across, running_max_before, running_sums
 from cohortlens.sources.tables import job_runs
 from frames import assert_same_rows
 
@@ -88,3 +88,12 @@ def test_lead_across_chunks_matches_single_window(spark):
         actual = lead_across(df, ["k"], ["t", "id"], F.col("v"), n, "ahead", F.floor(F.col("t") / 3))
         expected = df.withColumn("ahead", F.lead("v", n).over(w))
         assert_same_rows(actual.toPandas(), expected.toPandas())
+
+
+def test_lag_across_chunks_matches_single_window(spark):
+    df = spark.createDataFrame(_unique_rows(), "k string, t int, id int, v int")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    for n in (1, 5):
+        actual = lag_across(df, ["k"], ["t", "id"], F.struct("t", "v"), n, "behind", F.floor(F.col("t") / 3))
+        expected = df.withColumn("behind", F.lag(F.struct("t", "v"), n).over(w))
+        assert_same_rows(actual.toPandas(), expected.toPandas())
