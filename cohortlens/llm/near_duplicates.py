@@ -19,46 +19,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
+_ASKING = 8  # texts of a band that are compared with its others in a later round
 # Chances of more than 0, 1, 2, ... darts on a unit square, as 64-bit thresholds (mean one dart).
 _MORE = [np.uint64(int((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2.0**64)) for n in range(14)]
 
 
-def shingles(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the texts' shingle occurrences in (text, shingle) order, the
-    first of each text, and a hash of each text's words.
+def _words(texts: pa.Array) -> tuple[W.Words, np.ndarray]:
+    """The words of the texts, and a hash of each text's words."""
+    text = W.split_words(*W.utf8(texts), W.LETTERS_AND_DIGITS, W.LOWER)
+    counts = np.diff(text.first)
+    place = np.arange(len(text.hashes)) - np.repeat(text.first[:-1], counts)
+    sums = np.r_[np.uint64(0), np.cumsum(W.mix(text.hashes + place.astype(np.uint64) * _STEP), dtype=np.uint64)]
+    return text, W.mix(sums[text.first[1:]] - sums[text.first[:-1]] + counts.astype(np.uint64))
+
+
+def shingles(text: W.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' shingle occurrences, and where those of each text begin.
 
     The second occurrence of a shingle in a text differs from the first and so
     on, so that sets of occurrences are the texts' weighted sets. A text of
     fewer words than a shingle has one shingle, a text without words none.
     """
-    text = W.split_words(*W.utf8(batch.column("text")), W.LETTERS_AND_DIGITS, W.LOWER)
     counts = np.diff(text.first)
-    texts = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(texts)) - text.first[texts]
-    hashes = np.zeros(len(texts), np.uint64)
+    hashes = np.zeros(len(text.hashes), np.uint64)
     full = W.sequence_hashes(text.hashes, size)
     hashes[:len(full)] = full
-    keep = place <= counts[texts] - size
+    keep = np.ones(len(hashes), dtype=bool)
+    for n in range(1, size):
+        keep[text.first[1:][counts >= n] - n] = False  # too near the end of the text
     for n in range(1, size):
         short = text.first[:-1][counts == n]
         keep[short] = True
-        hashes[short] = W.mix(W.sequence_hashes(text.hashes, n)[short] + np.uint64(n))
-    sums = np.r_[np.uint64(0), np.cumsum(W.mix(text.hashes + place.astype(np.uint64) * _STEP), dtype=np.uint64)]
-    content = W.mix(sums[text.first[1:]] - sums[text.first[:-1]] + counts.astype(np.uint64))
-    hashes, texts = hashes[keep], texts[keep]
-    order = np.lexsort((hashes, texts))
-    hashes, texts = hashes[order], texts[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])][:len(hashes)]
-    run = np.flatnonzero(new)
-    repeat = np.arange(len(hashes)) - run[np.cumsum(new) - 1] if len(hashes) else np.zeros(0, np.int64)
-    return W.mix(hashes + repeat.astype(np.uint64) * _STEP), np.searchsorted(texts, np.arange(len(counts) + 1)), content
+        hashes[short] = W.sequence_hashes(text.hashes, n)[short] + np.uint64(n)
+    hashes = hashes[keep]
+    sizes = np.where(counts >= size, counts - size + 1, counts > 0)
+    keys = hashes + np.repeat(np.arange(len(counts), dtype=np.uint64) * _STEP, sizes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    same = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    if len(same):
+        runs = np.flatnonzero(np.r_[True, np.diff(same) > 1])
+        repeat = same - np.repeat(same[runs] - 1, np.diff(np.r_[runs, len(same)]))
+        hashes[order[same]] += repeat.astype(np.uint64) * _STEP
+    return W.mix(hashes), np.r_[0, np.cumsum(sizes)]
 
 
 def signatures(elements: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
@@ -102,7 +112,8 @@ def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            elements, first, content = shingles(batch, size)
+            text, content = _words(batch.column("text"))
+            elements, first = shingles(text, size)
             own = signatures(elements, first, bands * rows).reshape(-1, bands, rows)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), own.shape[:2])
             for i in range(rows):
@@ -121,11 +132,12 @@ def _sets(documents: DataFrame, contents: DataFrame, size: int) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            elements, first, content = shingles(batch, size)
+            text, content = _words(batch.column("text"))
             _, chosen = np.unique(content, return_index=True)
-            chosen = chosen[(np.diff(first)[chosen] > 0) & W.may_hold(shared.value, content[chosen])]
-            parts = [np.unique((elements[first[i]:first[i + 1]] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
-                     for i in chosen.tolist()]
+            chosen = chosen[(np.diff(text.first)[chosen] > 0) & W.may_hold(shared.value, content[chosen])]
+            elements, first = shingles(_words(batch.column("text").take(pa.array(chosen)))[0], size)
+            parts = [np.unique((elements[a:b] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+                     for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.record_batch({
                 "content": content[chosen].view(np.int64),
                 "elements": W.lists(np.concatenate([np.zeros(0, np.int32), *parts]),
@@ -155,7 +167,7 @@ def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", shingle: int = 5,
-                          similarity: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+                          similarity: float = 0.8, bands: int = 28, rows: int = 7) -> DataFrame:
     """Per row: its id and ``class_id``, the smallest id of its group.
 
     Groups are the connected sets of texts that are linked by a weighted
@@ -166,8 +178,8 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
 
     Within a band that several texts share, one of them is compared with the
     others, however many they are, instead of all with all. Where a band still
-    holds texts of different groups, another round compares them with another
-    of its texts, until a round finds no link that joins two groups.
+    holds texts of different groups, further rounds compare them with some
+    more of its texts, until a round finds no link that joins two groups.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     signed = _signed(source, shingle, bands, rows).checkpoint()
@@ -179,13 +191,16 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     labels = keyed.select("node", F.col("node").alias("label")).distinct()
     turn = 0
     while True:
-        marked = keyed.join(labels, "node").select("band", "node", "label")
-        order = F.xxhash64("node", F.lit(turn))
-        pivots = (marked.groupBy("band").agg(F.min_by(F.struct("node", "label"), order).alias("pivot"),
-                                             F.min("label").alias("low"), F.max("label").alias("high"))
-                  .filter("low < high").select("band", F.col("pivot.node").alias("a"), F.col("pivot.label").alias("la")))
-        pairs = (marked.join(pivots, "band").filter("label <> la")
-                 .select("a", F.col("node").alias("b"), "la", F.col("label").alias("lb")).distinct())
+        marked = keyed.join(labels, "node").select("band", "node", "label").checkpoint()
+        unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+        # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
+        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
+                  .join(unsettled.select("band"), "band").select("band", F.col("node").alias("a"), F.col("label").alias("la")))
+        pairs = (marked.join(asking, "band").filter("label <> la")
+                 .select(F.when(F.col("a") < F.col("node"), F.struct("a", F.col("node").alias("b"), "la", F.col("label").alias("lb")))
+                         .otherwise(F.struct(F.col("node").alias("a"), F.col("a").alias("b"), F.col("label").alias("la"),
+                                             F.col("la").alias("lb"))).alias("pair")).distinct().select("pair.*"))
         one = sets.select(F.col("content").alias("a"), F.col("elements").alias("ea"))
         two = sets.select(F.col("content").alias("b"), F.col("elements").alias("eb"))
         common = F.size(F.array_intersect("ea", "eb"))
@@ -195,6 +210,10 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         if not links.limit(1).count():
             break
         labels = merge_labels(labels, links).checkpoint()
+        # A band of few texts has now compared all with all.
+        if turn:
+            large = keyed.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > _ASKING + 1).select("band")
+            keyed = keyed.join(large, "band").checkpoint()
         turn += 1
     grouped = (signed.select("id", "content")
                .join(labels.withColumnRenamed("node", "content"), "content", "left")
