@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
+from cohortlens.session import fresh_work_path
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -147,18 +148,29 @@ def _sets(documents: DataFrame, contents: DataFrame, size: int) -> DataFrame:
         F.first("elements").alias("elements"))
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The table as written to the shared work folder and read again.
+
+    Unlike a checkpointed one, it brings along nothing of the plans before it,
+    which would grow from round to round.
+    """
+    path = fresh_work_path(table.sparkSession, "near-duplicates")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels (node, label) after joining all labels that links (a, b) of
     labels connect: the smallest of each connected set stands for it."""
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    parents = both.groupBy("a").agg(F.min("b").alias("low")).select(
-        F.col("a").alias("node"), F.least("a", "low").alias("parent")).checkpoint()
+    both = _stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    parents = _stored(both.groupBy("a").agg(F.min("b").alias("low")).select(
+        F.col("a").alias("node"), F.least("a", "low").alias("parent")))
     while True:
         around = both.join(parents.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("parent").alias("near"))
         lower = parents.join(around, parents.node == around.a).select("node", "parent", F.least("parent", "near").alias("next"))
         above = parents.select(F.col("node").alias("next"), F.col("parent").alias("top"))
         stepped = lower.join(above, "next").select("node", F.col("top").alias("parent"), (F.col("top") != F.col("parent")).alias("moved"))
-        stepped = stepped.checkpoint()
+        stepped = _stored(stepped)
         parents = stepped.select("node", "parent")
         if not stepped.filter("moved").limit(1).count():
             break
@@ -182,16 +194,16 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     more of its texts, until a round finds no link that joins two groups.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    signed = _signed(source, shingle, bands, rows).checkpoint()
+    signed = _stored(_signed(source, shingle, bands, rows))
     texts = signed.filter("content is not null").groupBy("content").agg(F.first("bands").alias("bands"))
     keyed = texts.select(F.col("content").alias("node"), F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    keyed = keyed.join(shared, "band").checkpoint()
-    sets = _sets(source, keyed.select(F.col("node").alias("content")), shingle).checkpoint()
+    keyed = _stored(keyed.join(shared, "band"))
+    sets = _stored(_sets(source, keyed.select(F.col("node").alias("content")), shingle))
     labels = keyed.select("node", F.col("node").alias("label")).distinct()
     turn = 0
     while True:
-        marked = keyed.join(labels, "node").select("band", "node", "label").checkpoint()
+        marked = _stored(keyed.join(labels, "node").select("band", "node", "label"))
         unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
         order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
@@ -204,16 +216,16 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         one = sets.select(F.col("content").alias("a"), F.col("elements").alias("ea"))
         two = sets.select(F.col("content").alias("b"), F.col("elements").alias("eb"))
         common = F.size(F.array_intersect("ea", "eb"))
-        links = (pairs.join(two, "b").join(one, "a")
+        links = _stored(pairs.join(two, "b").join(one, "a")
                  .filter(common >= similarity * (F.size("ea") + F.size("eb") - common))
-                 .select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b")).distinct().checkpoint())
+                 .select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b")).distinct())
         if not links.limit(1).count():
             break
-        labels = merge_labels(labels, links).checkpoint()
+        labels = _stored(merge_labels(labels, links))
         # A band of few texts has now compared all with all.
         if turn:
             large = keyed.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > _ASKING + 1).select("band")
-            keyed = keyed.join(large, "band").checkpoint()
+            keyed = _stored(keyed.join(large, "band"))
         turn += 1
     grouped = (signed.select("id", "content")
                .join(labels.withColumnRenamed("node", "content"), "content", "left")
