@@ -203,13 +203,17 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     labels = keyed.select("node", F.col("node").alias("label")).distinct()
     turn = 0
     while True:
-        marked = _stored(keyed.join(labels, "node").select("band", "node", "label"))
+        marked = keyed.join(labels, "node").select("band", "node", "label")
+        counts = marked.groupBy("band", "label").agg(F.count("*").alias("n"))
+        marked = _stored(marked.join(counts, ["band", "label"]))
         unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
         order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
         asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
-                  .join(unsettled.select("band"), "band").select("band", F.col("node").alias("a"), F.col("label").alias("la")))
-        pairs = (marked.join(asking, "band").filter("label <> la")
+                  .join(unsettled.select("band"), "band").select("band", F.col("node").alias("a"), F.col("label").alias("la"),
+                                                                       F.col("n").alias("na")))
+        # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
+        pairs = (marked.join(asking, "band").filter(f"label <> la and ({not turn} or na > n or na = n and la < label)")
                  .select(F.when(F.col("a") < F.col("node"), F.struct("a", F.col("node").alias("b"), "la", F.col("label").alias("lb")))
                          .otherwise(F.struct(F.col("node").alias("a"), F.col("a").alias("b"), F.col("label").alias("la"),
                                              F.col("la").alias("lb"))).alias("pair")).distinct().select("pair.*"))
@@ -224,7 +228,7 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         labels = _stored(merge_labels(labels, links))
         # A band of few texts has now compared all with all.
         if turn:
-            large = keyed.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > _ASKING + 1).select("band")
+            large = keyed.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > _ASKING).select("band")
             keyed = _stored(keyed.join(large, "band"))
         turn += 1
     grouped = (signed.select("id", "content")
