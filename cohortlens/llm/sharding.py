@@ -57,7 +57,7 @@ def shards_by_size(documents: DataFrame, shards: int, *, id_column: str = "doc_i
     rows = documents.select(
         F.col(id_column).alias("id"), group_of(text).alias("part"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + overhead_bytes).cast("long").alias("size"),
-        F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("text_crc32"))
+        F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("text_crc32")).checkpoint()
     places = shard_of_groups(rows.groupBy("part").agg(F.sum("size").alias("size")), shards)
     # Rows are numbered within chunks of a shard, and each chunk starts where
     # those before it end, so a shard or a text with very many rows is no task's alone.
