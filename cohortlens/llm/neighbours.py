@@ -70,7 +70,7 @@ def _packed(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
-def scan(rows: pa.Table, queries: pa.Table, k: int, block: int = 16, queries_at_once: int = 64) -> pa.Table:
+def scan(rows: pa.Table, queries: pa.Table, k: int, block: int = 32, queries_at_once: int = 64) -> pa.Table:
     """The k nearest rows of a block of candidates for each query that probes it."""
     ids, lists = rows["id"].to_numpy(), rows["list"].to_numpy()
     vectors, turned = _matrix(rows["vector"], np.float64), _matrix(rows["turned"], np.float32)
