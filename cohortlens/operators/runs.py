@@ -171,9 +171,12 @@ def concurrency_limit_breaches(runs: DataFrame, job_defs: DataFrame) -> DataFram
     the in-progress count at every start without pairing runs."""
     cur = runs.select("run_id", "job_id", "start_time", "end_time", "trigger")
     events = _running_in_progress(cur).filter(F.col("is_start"))
-    busy = events.select("run_id", (F.col("in_progress") - 1).cast("bigint").alias("busy"))
+    counted = events.select("run_id", "in_progress")
     limits = job_defs.select("job_id", "max_concurrent_runs")
-    return (cur.join(busy, "run_id").join(limits, "job_id")
+    # A run counts among those in progress at its own start unless it has no length.
+    itself = ((F.col("end_time") == 0) | (F.col("end_time") > F.col("start_time"))).cast("int")
+    return (cur.join(counted, "run_id").join(limits, "job_id")
+            .withColumn("busy", (F.col("in_progress") - itself).cast("bigint"))
             .filter(F.col("busy") >= F.col("max_concurrent_runs"))
             .select("run_id", "job_id", "start_time", "busy", "max_concurrent_runs", "trigger"))
 

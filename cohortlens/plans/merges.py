@@ -20,7 +20,7 @@ from cohortlens.operators import upsert
 from cohortlens.operators.runs import flatten_runs
 from cohortlens.session import work_path
 from cohortlens.sources.tables import job_runs, study_records
-from cohortlens.sources.versioned_table import VersionedTable, pending_batches
+from cohortlens.sources.versioned_table import VersionedTable, batch_sizes, pending_batches
 
 
 def _table_for(spark: SparkSession, name: str, data_dir: str) -> VersionedTable:
@@ -31,13 +31,15 @@ def _table_for(spark: SparkSession, name: str, data_dir: str) -> VersionedTable:
 def apply_batches(table: VersionedTable, rows: DataFrame, batch_col: str, key: str, order_col: str,
                   batches: list[str] | None = None) -> int | None:
     """Merge the rows of the given batches (default: every batch not yet
-    committed) into the table as one new version.  Returns the version, or
+    committed with the rows it has now) into the table as one new version.  Returns the version, or
     None when there was nothing to apply."""
-    todo = batches if batches is not None else pending_batches(table, rows, batch_col)
+    sizes = batch_sizes(rows, batch_col)
+    todo = batches if batches is not None else pending_batches(table, sizes)
     if not todo:
         return None
     batch = rows.filter(F.col(batch_col).cast("string").isin(todo)).drop(batch_col)
-    return table.commit(upsert.merge(table.read(), batch, key, order_col), todo)
+    return table.commit(upsert.merge(table.read(), batch, key, order_col), todo,
+                        {b: sizes.get(b, 0) for b in todo})
 
 
 def run_export_batches(job_runs_df: DataFrame) -> DataFrame:

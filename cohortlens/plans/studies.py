@@ -12,7 +12,7 @@ from cohortlens.operators import studies as ops
 from cohortlens.operators import study_reports
 from cohortlens.operators.profile import profile_columns
 from cohortlens.sources import csv_files
-from cohortlens.sources.tables import study_records
+from cohortlens.sources.tables import stored_table, study_records
 
 
 def current_study_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def parse_study_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_study_fields_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row reduced to five identifying fields; fails when a
     field meant to be removed is absent from the input."""
-    return ops.select_identity_fields(study_records(spark, data_dir))
+    return ops.select_identity_fields(stored_table(spark, data_dir, "study_records"))
 
 
 def exclude_adult_age_range(spark: SparkSession, data_dir: str) -> DataFrame:

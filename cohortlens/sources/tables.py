@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet`` with the columns that it really has;
+    a declared column that the files lack is not filled with NULL."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def study_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_records")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version long, snapshot string, batches array<string>"
+_COMMIT_SCHEMA = "version long, snapshot string, batches array<string>, sizes map<string,bigint>"
 
 
 class VersionedTable:
@@ -43,6 +43,10 @@ class VersionedTable:
         """Every batch id applied by any commit."""
         return {b for c in self._commits() for b in (c.batches or [])}
 
+    def committed_sizes(self) -> dict[str, int]:
+        """The rows that each batch had when it was last applied."""
+        return {b: n for c in self._commits() for b, n in (c.sizes or {}).items()}
+
     def read(self) -> DataFrame | None:
         """The last committed snapshot, or None for an empty table."""
         last = self.latest()
@@ -50,21 +54,25 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(last.snapshot)
 
-    def commit(self, snapshot: DataFrame, batches: list[str]) -> int:
+    def commit(self, snapshot: DataFrame, batches: list[str], sizes: dict[str, int] | None = None) -> int:
         """Write ``snapshot`` as the next version and record the batches it
         applied.  Returns the new version number."""
         last = self.latest()
         version = (last.version if last else 0) + 1
         path = f"{self.root}/data/v={version:06d}"
         snapshot.write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(version, path, sorted(batches))], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, path, sorted(batches), sizes or {})], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:06d}")
         return version
 
 
-def pending_batches(table: VersionedTable, batch_ids: DataFrame, column: str = "batch_id") -> list[str]:
-    """Batch ids present in the input but not yet committed (a small list of
-    ids, one per day or hour, not data)."""
-    done = table.committed_batches()
-    ids = [r[0] for r in batch_ids.select(F.col(column).cast("string")).distinct().collect()]
-    return sorted(i for i in ids if i not in done)
+def batch_sizes(rows: DataFrame, column: str = "batch_id") -> dict[str, int]:
+    """Rows per batch id (one entry per day or hour, not data)."""
+    return {r[0]: r[1] for r in rows.groupBy(F.col(column).cast("string")).count().collect()}
+
+
+def pending_batches(table: VersionedTable, sizes: dict[str, int]) -> list[str]:
+    """Batches that were never committed, or have other rows now than when
+    they were: more rows may land in an hour that was merged before its end."""
+    done = table.committed_sizes()
+    return sorted(b for b, n in sizes.items() if done.get(b) != n)

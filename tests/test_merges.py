@@ -66,3 +66,13 @@ def test_repeated_rows_change_nothing(spark, scratch_dir):
         merges.apply_batches(table, rows, "batch_id", "key", "at", batches=[b])
     out = table.read().select("key", "at", "v", F.size("_seen").alias("n")).collect()
     assert [tuple(r) for r in out] == [("k", t2, "b", 2)]
+
+
+def test_rows_that_land_after_their_batch_was_merged(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = merges.run_export_batches(job_runs(spark, folder))
+    table = VersionedTable(spark, f"{scratch_dir}/late")
+    merges.apply_batches(table, rows.filter("run_id % 2 = 0"), "batch_id", "run_id", "exported_at")
+    merges.apply_batches(table, rows, "batch_id", "run_id", "exported_at")
+    actual = merges.run_history_view(table.read()).toPandas()
+    assert_same_rows(actual, duckdb_result(folder, catalog.reference_sql()["merge_run_history"]))
