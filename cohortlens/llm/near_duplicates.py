@@ -210,13 +210,15 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
         order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
         asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
-                  .join(unsettled.select("band"), "band").select("band", F.col("node").alias("a"), F.col("label").alias("la"),
-                                                                       F.col("n").alias("na")))
+                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n")).alias("asking")))
         # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
-        pairs = (marked.join(asking, "band").filter(f"label <> la and ({not turn} or na > n or na = n and la < label)")
-                 .select(F.when(F.col("a") < F.col("node"), F.struct("a", F.col("node").alias("b"), "la", F.col("label").alias("lb")))
-                         .otherwise(F.struct(F.col("node").alias("a"), F.col("a").alias("b"), F.col("label").alias("la"),
-                                             F.col("la").alias("lb"))).alias("pair")).distinct().select("pair.*"))
+        larger = "x.n > n or x.n = n and x.label < label" if turn else "true"
+        asked = marked.join(asking, "band").select("node", "label", F.expr(
+            f"transform(filter(asking, x -> x.label <> label and ({larger})), x -> struct(x.node, x.label))").alias("by"))
+        # Two texts often share several bands; a text's bands are put together before its pairs are spelt out.
+        pairs = (asked.filter("size(by) > 0").groupBy("node", "label").agg(F.array_distinct(F.flatten(F.collect_list("by"))).alias("by"))
+                 .select(F.col("node").alias("a"), F.col("label").alias("la"), F.explode("by").alias("by"))
+                 .select("a", "la", F.col("by.node").alias("b"), F.col("by.label").alias("lb")))
         one = sets.select(F.col("content").alias("a"), F.col("elements").alias("ea"))
         two = sets.select(F.col("content").alias("b"), F.col("elements").alias("eb"))
         common = F.size(F.array_intersect("ea", "eb"))
