@@ -9,7 +9,8 @@ in all, instead of one hash per shingle and coordinate.
 
 Two signatures agree in a coordinate with the probability of the documents'
 weighted Jaccard similarity. Signatures are cut into bands; texts that share a
-band are candidates, and their similarity is then computed exactly.
+band are candidates. Two bits of each coordinate tell most dissimilar ones
+apart, and the similarity of the others is then computed exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cohortlens.session import fresh_work_path
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
-_ASKING = 8  # texts of a band that are compared with its others in a later round
+_ASKING = 32  # texts of a band that are compared with its others in a later round
 # Chances of more than 0, 1, 2, ... darts on a unit square, as 64-bit thresholds (mean one dart).
 _MORE = [np.uint64(int((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2.0**64)) for n in range(14)]
 
@@ -108,23 +109,43 @@ def signatures(elements: np.ndarray, first: np.ndarray, size: int) -> np.ndarray
     return found
 
 
+def _bit_planes(found: np.ndarray) -> np.ndarray:
+    """The lowest bits of 64 coordinates at a time, then their second lowest bits, as 64-bit values."""
+    whole = found[:, :found.shape[1] // 64 * 64]
+    planes = [np.packbits((whole >> np.uint64(i)).astype(np.uint8) & 1, axis=1) for i in range(2)]
+    return np.hstack(planes).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, size: int, similarity: float) -> str:
+    """SQL that is true if two texts' bit planes agree in as many coordinates as
+    those of texts with ``similarity``, less four standard deviations (so it
+    misses about one such pair in 30,000)."""
+    groups = size // 64
+    chance = similarity + (1 - similarity) / 4
+    least = 64 * groups * chance - 4 * math.sqrt(64 * groups * chance * (1 - chance))
+    differ = [f"bit_count(({a}[{i}] ^ {b}[{i}]) | ({a}[{i + groups}] ^ {b}[{i + groups}]))" for i in range(groups)]
+    return f"{' + '.join(['0', *differ])} <= {64 * groups - least}D"
+
+
 def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """id, content (a hash of the words, null without any) and the band hashes."""
+    """id, content (a hash of the words, null without any), the band hashes and bit planes of the signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             text, content = _words(batch.column("text"))
             elements, first = shingles(text, size)
-            own = signatures(elements, first, bands * rows).reshape(-1, bands, rows)
+            found = signatures(elements, first, bands * rows)
+            own, planes = found.reshape(-1, bands, rows), _bit_planes(found)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), own.shape[:2])
             for i in range(rows):
                 keys = W.mix(keys * _STEP + own[:, :, i])
             yield pa.record_batch({
                 "id": batch.column("id"), "content": pa.array(content.view(np.int64), mask=np.diff(first) == 0),
-                "bands": W.lists(keys.ravel().view(np.int64), np.full(len(keys), bands), pa.int64())})
+                "bands": W.lists(keys.ravel().view(np.int64), np.full(len(keys), bands), pa.int64()),
+                "planes": W.lists(planes.ravel(), np.full(len(keys), planes.shape[1]), pa.int64())})
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sign, f"id {kind}, content long, bands array<long>")
+    return documents.mapInArrow(sign, f"id {kind}, content long, bands array<long>, planes array<long>")
 
 
 def _sets(documents: DataFrame, contents: DataFrame, size: int) -> DataFrame:
@@ -161,7 +182,7 @@ def _stored(table: DataFrame) -> DataFrame:
 
 def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels (node, label) after joining all labels that links (a, b) of
-    labels connect: the smallest of each connected set stands for it."""
+    labels connect: the smallest of each connected set stands for it. Other columns stay."""
     both = _stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     parents = _stored(both.groupBy("a").agg(F.min("b").alias("low")).select(
         F.col("a").alias("node"), F.least("a", "low").alias("parent")))
@@ -174,8 +195,8 @@ def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
         parents = stepped.select("node", "parent")
         if not stepped.filter("moved").limit(1).count():
             break
-    return labels.join(parents.withColumnRenamed("node", "label"), "label", "left").select(
-        "node", F.coalesce("parent", "label").alias("label"))
+    return labels.join(parents.withColumnRenamed("node", "label"), "label", "left").withColumn(
+        "label", F.coalesce("parent", "label")).drop("parent")
 
 
 def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -200,21 +221,23 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     keyed = _stored(keyed.join(shared, "band"))
     sets = _stored(_sets(source, keyed.select(F.col("node").alias("content")), shingle))
-    labels = keyed.select("node", F.col("node").alias("label")).distinct()
+    planes = signed.groupBy(F.col("content").alias("node")).agg(F.first("planes").alias("planes"))
+    labels = _stored(planes.join(keyed, "node", "left_semi").withColumn("label", F.col("node")))
     turn = 0
     while True:
-        marked = keyed.join(labels, "node").select("band", "node", "label")
+        marked = keyed.join(labels, "node").select("band", "node", "label", "planes")
         counts = marked.groupBy("band", "label").agg(F.count("*").alias("n"))
         marked = _stored(marked.join(counts, ["band", "label"]))
         unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
         order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
         asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
-                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n")).alias("asking")))
+                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n", "planes")).alias("asking")))
         # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
         larger = "x.n > n or x.n = n and x.label < label" if turn else "true"
+        alike = _may_be_similar("x.planes", "planes", bands * rows, similarity)
         asked = marked.join(asking, "band").select("node", "label", F.expr(
-            f"transform(filter(asking, x -> x.label <> label and ({larger})), x -> struct(x.node, x.label))").alias("by"))
+            f"transform(filter(asking, x -> x.label <> label and ({larger}) and {alike}), x -> struct(x.node, x.label))").alias("by"))
         # Two texts often share several bands; a text's bands are put together before its pairs are spelt out.
         pairs = (asked.filter("size(by) > 0").groupBy("node", "label").agg(F.array_distinct(F.flatten(F.collect_list("by"))).alias("by"))
                  .select(F.col("node").alias("a"), F.col("label").alias("la"), F.explode("by").alias("by"))
@@ -234,7 +257,7 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
             keyed = _stored(keyed.join(large, "band"))
         turn += 1
     grouped = (signed.select("id", "content")
-               .join(labels.withColumnRenamed("node", "content"), "content", "left")
+               .join(labels.select(F.col("node").alias("content"), "label"), "content", "left")
                .select("id", F.coalesce("label", "content").alias("label")))
     lowest = grouped.filter("label is not null").groupBy("label").agg(F.min("id").alias("class_id"))
     return grouped.join(lowest, "label", "left").select(
