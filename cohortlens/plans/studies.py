@@ -11,6 +11,7 @@ from cohortlens.functions import text
 from cohortlens.operators import studies as ops
 from cohortlens.operators import study_reports
 from cohortlens.operators.profile import profile_columns
+from cohortlens.session import output_path
 from cohortlens.sources import csv_files
 from cohortlens.sources.tables import stored_table, study_records
 
@@ -62,16 +63,25 @@ def exclude_adult_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.exclude_value(cur, "age_range", "18 to 64").select("record_id", "age_range")
 
 
-def clean_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, cleaned row per usable current study."""
     return ops.clean(current_study_versions(spark, data_dir))
 
 
+def clean_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cleaning job: export the cleaned studies as CSV and the
+    report of their column types beside it, and return the export's rows."""
+    export_path = output_path(spark, data_dir, "clean_studies")
+    report = export_clean_studies(spark, data_dir, export_path)
+    report.write.mode("overwrite").parquet(output_path(spark, data_dir, "clean_studies_columns"))
+    return read_clean_export(spark, export_path)
+
+
 def export_clean_studies(spark: SparkSession, data_dir: str, export_path: str) -> DataFrame:
-    """The daily cleaning job: write the cleaned table as CSV with display
+    """Write the cleaned table as CSV with display
     headers (replacing any earlier export whole) and return the column
     report (type and NULL count of each exported column)."""
-    cleaned = clean_studies(spark, data_dir)
+    cleaned = cleaned_studies(spark, data_dir)
     csv_files.write_csv(cleaned, export_path, schemas.CLEAN_STUDY_HEADERS)
     return profile_columns(read_clean_export(spark, export_path))
 
@@ -83,7 +93,7 @@ def read_clean_export(spark: SparkSession, export_path: str) -> DataFrame:
 
 def profile_study_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and NULL count of every cleaned column."""
-    return profile_columns(clean_studies(spark, data_dir))
+    return profile_columns(cleaned_studies(spark, data_dir))
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +105,15 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report: each current record that cleaning drops or cannot
-    fully read, once per reason."""
-    return study_reports.validation_issues(current_study_versions(spark, data_dir))
+    fully read, once per reason.  The report is kept as a table beside the
+    cleaned export."""
+    return spark.read.parquet(write_quarantine(spark, data_dir, output_path(spark, data_dir, "study_quarantine")))
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> str:
     """Write the quarantine report as Parquet beside the cleaned export."""
-    validate_study_records(spark, data_dir).write.mode("overwrite").parquet(path)
+    issues = study_reports.validation_issues(current_study_versions(spark, data_dir))
+    issues.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -112,7 +124,7 @@ def study_revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def studies_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned studies per named area and country."""
-    return study_reports.studies_by_area(clean_studies(spark, data_dir))
+    return study_reports.studies_by_area(cleaned_studies(spark, data_dir))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import trends
 from cohortlens.operators.lowess import lowess
-from cohortlens.plans.studies import clean_studies, export_clean_studies, read_clean_export
-from cohortlens.session import fresh_work_path
+from cohortlens.plans.studies import clean_studies, cleaned_studies, read_clean_export
+from cohortlens.session import output_path
 
 
 def lowess_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust local trend of reported prevalence against publication year."""
-    return trends.lowess_by_year(clean_studies(spark, data_dir))
+    return trends.lowess_by_year(cleaned_studies(spark, data_dir))
 
 
 def lowess_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same robust trend, fitted separately for every country text."""
-    return trends.lowess_by_year(clean_studies(spark, data_dir), group=["country"])
+    return trends.lowess_by_year(cleaned_studies(spark, data_dir), group=["country"])
 
 
 def prevalence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Studies far from the robust trend."""
-    cleaned = clean_studies(spark, data_dir)
+    cleaned = cleaned_studies(spark, data_dir)
     return trends.outliers(cleaned, trends.lowess_by_year(cleaned))
 
 
@@ -35,11 +35,11 @@ def chart_table(spark: SparkSession, export_path: str) -> DataFrame:
 
 
 def prevalence_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning export first, then build the chart table from it.
-    The export goes to a fresh folder under the shared work folder."""
-    export_path = fresh_work_path(spark, "clean_studies_export")
-    export_clean_studies(spark, data_dir, export_path).collect()
-    return chart_table(spark, export_path)
+    """Run the cleaning job first, then build the chart table from its export
+    and keep it beside the export."""
+    clean_studies(spark, data_dir)
+    export_path = output_path(spark, data_dir, "clean_studies")
+    return spark.read.parquet(write_chart_table(spark, export_path, output_path(spark, data_dir, "prevalence_trend")))
 
 
 def write_chart_table(spark: SparkSession, export_path: str, chart_path: str) -> str:
@@ -50,42 +50,42 @@ def write_chart_table(spark: SparkSession, export_path: str, chart_path: str) ->
 
 def bin_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart legend as data: four bins, colours and study counts."""
-    points = clean_studies(spark, data_dir).select(trends.size_bin("sample_size").alias("size_bin"))
+    points = cleaned_studies(spark, data_dir).select(trends.size_bin("sample_size").alias("size_bin"))
     return trends.bin_legend(spark, points)
 
 
 def trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and prevalence range per publication year and size bin."""
-    points = clean_studies(spark, data_dir).select(
+    points = cleaned_studies(spark, data_dir).select(
         "year_published", "prevalence_per_1000", trends.size_bin("sample_size").alias("size_bin"))
     return trends.trend_by_year(points)
 
 
 def prevalence_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country summary of the cleaned studies."""
-    return trends.prevalence_by_country(clean_studies(spark, data_dir))
+    return trends.prevalence_by_country(cleaned_studies(spark, data_dir))
 
 
 def pooled_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled and mean reported prevalence per publication year."""
-    return trends.pooled_prevalence_by_year(clean_studies(spark, data_dir))
+    return trends.pooled_prevalence_by_year(cleaned_studies(spark, data_dir))
 
 
 def country_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line yearly change in prevalence per country."""
-    return trends.country_trend_slopes(clean_studies(spark, data_dir))
+    return trends.country_trend_slopes(cleaned_studies(spark, data_dir))
 
 
 def approx_prevalence_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of prevalence per publication year."""
-    return trends.approx_quantiles_by_year(clean_studies(spark, data_dir))
+    return trends.approx_quantiles_by_year(cleaned_studies(spark, data_dir))
 
 
 def lowess_trend_approx(spark: SparkSession, data_dir: str, grid_step: float = 0.05) -> DataFrame:
     """Scalable approximate robust trend for a continuous x: reported
     prevalence against log10 of the sample size, x rounded to a grid of
     ``grid_step`` decades and the residual median taken approximately."""
-    cleaned = clean_studies(spark, data_dir).filter(F.col("sample_size") > 0)
+    cleaned = cleaned_studies(spark, data_dir).filter(F.col("sample_size") > 0)
     pts = cleaned.select(F.log10(F.col("sample_size").cast("double")).alias("log10_sample_size"),
                          "prevalence_per_1000")
     fit = lowess(pts, "log10_sample_size", "prevalence_per_1000", grid_step=grid_step,

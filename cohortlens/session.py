@@ -9,6 +9,7 @@ themselves before calling a job.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "cohortlens", *parts])
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps its output over the tables in ``data_dir``.  The path
+    is the same in every run, so a rerun replaces the output."""
+    tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "outputs", tables, name)
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder for one run."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

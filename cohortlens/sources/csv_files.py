@@ -47,6 +47,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     options = dict(CSV_OPTIONS)
     options["emptyValue"] = _EMPTY_MARK
     options["mode"] = "FAILFAST"
+    options["multiLine"] = "true"  # a quoted text may hold line breaks
+    options["lineSep"] = "\n"
     df = spark.read.schema(schema).options(**options).csv(path)
     restored = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
                 for f in schema.fields if isinstance(f.dataType, T.StringType)}

@@ -181,7 +181,8 @@ def test_studies_by_area(spark):
 def test_csv_round_trip(spark, scratch_dir):
     from cohortlens.sources import csv_files
     rows = [("r1", 'Quoted "x", comma', "Åsa  Lund, et al.", " lead", 1.5),
-            ("r2", "", None, "trail ", None)]
+            ("r2", "", None, "trail ", None),
+            ("r3", "two\nlines", "three\r\nand\rfour", "\n", 2.0)]
     schema = "record_id string, areas string, author string, country string, v double"
     df = spark.createDataFrame(rows, schema)
     path = f"{scratch_dir}/export"
