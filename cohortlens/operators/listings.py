@@ -54,12 +54,13 @@ def parse_polls(listings: DataFrame) -> DataFrame:
     """One row per distinct poll with the fields of ``classify_polls`` and
     ``scrape_usable`` (all polls of its scrape usable).
 
-    Polls are clustered by scrape once; the duplicate filter and the
-    scrape-wide check both run on that clustering without another shuffle.
+    Responses are parsed where they are read, so that the shuffle carries only
+    the parsed fields that a job uses. Polls are clustered by scrape once; the
+    duplicate filter and the scrape-wide check both run on that clustering.
     """
-    by_scrape = listings.repartition("scrape_id")
+    by_scrape = classify_polls(listings).repartition("scrape_id")
     first_copy = F.row_number().over(Window.partitionBy("scrape_id", "poll_id").orderBy("received_at"))
-    polls = classify_polls(by_scrape.withColumn("_copy", first_copy).filter(F.col("_copy") == 1))
+    polls = by_scrape.withColumn("_copy", first_copy).filter(F.col("_copy") == 1).drop("_copy")
     scrape_ok = F.min(F.col("usable").cast("int")).over(Window.partitionBy("scrape_id")) == 1
     return polls.withColumn("scrape_usable", scrape_ok)
 

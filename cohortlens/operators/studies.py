@@ -88,22 +88,18 @@ def parse_ages(df: DataFrame, age_col: str = "age_range") -> DataFrame:
     })
 
 
-def impute_with_mean(df: DataFrame, columns: list[str], decimals: int | None = None) -> DataFrame:
-    """Fill NULLs of each column with that column's mean over ``df``.
+def impute_with_mean(df: DataFrame, decimals: dict[str, int | None]) -> DataFrame:
+    """Fill NULLs of each named column with that column's mean over ``df``.
 
-    The means come from one grouped-free aggregate evaluated as a scalar
+    All means come from one aggregate without groups, evaluated as a scalar
     subquery: Spark runs it once, ahead of the main plan, and inlines the
     values, so no row moves to a single partition and no value passes
-    through the driver program.  Means are rounded half away from zero when
-    ``decimals`` is given.  A column with nothing to average stays NULL.
+    through the driver program.  A mean is rounded half away from zero to
+    its column's ``decimals``, or left as it is where they are None.  A column with nothing to average stays NULL.
     """
-    fills = {}
-    for c in columns:
-        mean = F.avg(F.col(c))
-        if decimals is not None:
-            mean = F.round(mean, decimals)
-        fills[c] = F.coalesce(F.col(c), df.select(mean.alias(c)).scalar())
-    return df.withColumns(fills)
+    means = [(F.avg(c) if places is None else F.round(F.avg(c), places)).alias(c) for c, places in decimals.items()]
+    found = df.select(F.struct(*means)).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), found[c]) for c in decimals})
 
 
 def clean(current: DataFrame) -> DataFrame:
@@ -125,6 +121,4 @@ def clean(current: DataFrame) -> DataFrame:
                   F.col("sample_size_value").alias("sample_size"),
                   F.col("year_published_value").alias("year_published"),
                   "year_started", "year_ended", "youngest_age", "oldest_age"))
-    return (staged
-            .transform(impute_with_mean, ["youngest_age", "oldest_age"], 1)
-            .transform(impute_with_mean, ["sex_ratio"]))
+    return impute_with_mean(staged, {"youngest_age": 1, "oldest_age": 1, "sex_ratio": None})

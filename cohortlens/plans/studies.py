@@ -64,8 +64,10 @@ def exclude_adult_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, cleaned row per usable current study."""
-    return ops.clean(current_study_versions(spark, data_dir))
+    """One typed, cleaned row per usable current study.  Unused fields are
+    dropped before the newest versions are picked, so they are never read."""
+    used = ops.drop_columns(study_records(spark, data_dir), schemas.STUDY_UNUSED_FIELDS)
+    return ops.clean(ops.current_versions(used))
 
 
 def clean_studies(spark: SparkSession, data_dir: str) -> DataFrame:

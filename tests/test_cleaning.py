@@ -119,14 +119,14 @@ def test_impute_means(spark):
     df = spark.createDataFrame([(1.0, "2"), (2.0, "5"), (2.0, "n/a"), (None, "NaN"), (None, None)],
                                "age double, ratio string")
     df = df.withColumn("ratio", text.read_number("ratio"))
-    out = ops.impute_with_mean(ops.impute_with_mean(df, ["age"], 1), ["ratio"]).collect()
+    out = ops.impute_with_mean(df, {"age": 1, "ratio": None}).collect()
     assert [r.age for r in out] == [1.0, 2.0, 2.0, 1.7, 1.7]
     assert [r.ratio for r in out] == [2.0, 5.0, 3.5, 3.5, 3.5]
 
 
 def test_impute_all_null_stays_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "age double")
-    assert [r.age for r in ops.impute_with_mean(df, ["age"], 1).collect()] == [None, None]
+    assert [r.age for r in ops.impute_with_mean(df, {"age": 1}).collect()] == [None, None]
 
 
 def test_clean_drops_missing_counts_and_keeps_junk(spark):
