@@ -9,8 +9,9 @@ in all, instead of one hash per shingle and coordinate.
 
 Two signatures agree in a coordinate with the probability of the documents'
 weighted Jaccard similarity. Signatures are cut into bands; texts that share a
-band are candidates. Two bits of each coordinate tell most dissimilar ones
-apart, and the similarity of the others is then computed exactly.
+band are candidates. Two bits of each coordinate and a sketch of the shingles
+tell most dissimilar ones apart, and the similarity of the others is then
+computed exactly.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from cohortlens.session import fresh_work_path
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
-_ASKING = 32  # texts of a band that are compared with its others in a later round
+_CELLS = 1024  # bits of a text's sketch
+_ASKING = 128  # texts of a band that are compared with its others in a later round
 # Chances of more than 0, 1, 2, ... darts on a unit square, as 64-bit thresholds (mean one dart).
 _MORE = [np.uint64(int((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2.0**64)) for n in range(14)]
 
@@ -116,36 +118,59 @@ def _bit_planes(found: np.ndarray) -> np.ndarray:
     return np.hstack(planes).view(np.int64)
 
 
+def _odd_cells(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, one bit per cell that tells whether an odd number of its elements fall there, as 64-bit values.
+
+    Elements that two sets share cancel out, so the sets differ in at least as
+    many elements as their bits do.
+    """
+    sets = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    cells, counts = np.unique(sets * _CELLS + (elements % np.uint64(_CELLS)).astype(np.int64), return_counts=True)
+    odd = np.zeros((len(first) - 1) * _CELLS, np.uint8)
+    odd[cells[counts % 2 == 1]] = 1
+    return np.packbits(odd).view(np.int64).reshape(-1, _CELLS // 64)
+
+
 def _may_be_similar(a: str, b: str, size: int, similarity: float) -> str:
-    """SQL that is true if two texts' bit planes agree in as many coordinates as
-    those of texts with ``similarity``, less four standard deviations (so it
-    misses about one such pair in 30,000)."""
+    """SQL that is false for most pairs of texts below ``similarity``.
+
+    Texts of that similarity never differ in more than a known share of their
+    elements, which their sketches bound from below. Their bit planes also
+    agree in as many coordinates as expected, less four standard deviations
+    (which misses about one such pair in 30,000).
+    """
     groups = size // 64
     chance = similarity + (1 - similarity) / 4
     least = 64 * groups * chance - 4 * math.sqrt(64 * groups * chance * (1 - chance))
-    differ = [f"bit_count(({a}[{i}] ^ {b}[{i}]) | ({a}[{i + groups}] ^ {b}[{i + groups}]))" for i in range(groups)]
-    return f"{' + '.join(['0', *differ])} <= {64 * groups - least}D"
+    differ = [f"bit_count(({a}.planes[{i}] ^ {b}.planes[{i}]) | ({a}.planes[{i + groups}] ^ {b}.planes[{i + groups}]))" for i in range(groups)]
+    cells = [f"bit_count({a}.cells[{i}] ^ {b}.cells[{i}])" for i in range(_CELLS // 64)]
+    return (f"{' + '.join(['0', *differ])} <= {64 * groups - least}D and "
+            f"greatest(abs({a}.size - {b}.size), {' + '.join(cells)}) <= {(1 - similarity) / (1 + similarity) + 1e-9}D * ({a}.size + {b}.size)")
 
 
 def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """id, content (a hash of the words, null without any), the band hashes and bit planes of the signature."""
+    """id, content (a hash of the words, null without any), the band hashes of the signature, and what tells dissimilar texts apart."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             text, content = _words(batch.column("text"))
             elements, first = shingles(text, size)
             found = signatures(elements, first, bands * rows)
-            own, planes = found.reshape(-1, bands, rows), _bit_planes(found)
+            own, planes, cells = found.reshape(-1, bands, rows), _bit_planes(found), _odd_cells(elements, first)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), own.shape[:2])
             for i in range(rows):
                 keys = W.mix(keys * _STEP + own[:, :, i])
             yield pa.record_batch({
                 "id": batch.column("id"), "content": pa.array(content.view(np.int64), mask=np.diff(first) == 0),
                 "bands": W.lists(keys.ravel().view(np.int64), np.full(len(keys), bands), pa.int64()),
-                "planes": W.lists(planes.ravel(), np.full(len(keys), planes.shape[1]), pa.int64())})
+                "sketch": pa.StructArray.from_arrays([
+                    W.lists(planes.ravel(), np.full(len(keys), planes.shape[1]), pa.int64()),
+                    W.lists(cells.ravel(), np.full(len(keys), cells.shape[1]), pa.int64()),
+                    pa.array(np.diff(first))], ["planes", "cells", "size"])})
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sign, f"id {kind}, content long, bands array<long>, planes array<long>")
+    return documents.mapInArrow(
+        sign, f"id {kind}, content long, bands array<long>, sketch struct<planes: array<long>, cells: array<long>, size: long>")
 
 
 def _sets(documents: DataFrame, contents: DataFrame, size: int) -> DataFrame:
@@ -221,21 +246,21 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     keyed = _stored(keyed.join(shared, "band"))
     sets = _stored(_sets(source, keyed.select(F.col("node").alias("content")), shingle))
-    planes = signed.groupBy(F.col("content").alias("node")).agg(F.first("planes").alias("planes"))
-    labels = _stored(planes.join(keyed, "node", "left_semi").withColumn("label", F.col("node")))
+    sketches = signed.groupBy(F.col("content").alias("node")).agg(F.first("sketch").alias("sketch"))
+    labels = _stored(sketches.join(keyed, "node", "left_semi").withColumn("label", F.col("node")))
     turn = 0
     while True:
-        marked = keyed.join(labels, "node").select("band", "node", "label", "planes")
+        marked = keyed.join(labels, "node").select("band", "node", "label", "sketch")
         counts = marked.groupBy("band", "label").agg(F.count("*").alias("n"))
         marked = _stored(marked.join(counts, ["band", "label"]))
         unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
         order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
         asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
-                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n", "planes")).alias("asking")))
+                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n", "sketch")).alias("asking")))
         # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
         larger = "x.n > n or x.n = n and x.label < label" if turn else "true"
-        alike = _may_be_similar("x.planes", "planes", bands * rows, similarity)
+        alike = _may_be_similar("x.sketch", "sketch", bands * rows, similarity)
         asked = marked.join(asking, "band").select("node", "label", F.expr(
             f"transform(filter(asking, x -> x.label <> label and ({larger}) and {alike}), x -> struct(x.node, x.label))").alias("by"))
         # Two texts often share several bands; a text's bands are put together before its pairs are spelt out.

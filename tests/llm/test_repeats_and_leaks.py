@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cohortlens.llm.decontamination import benchmark_spans
-from cohortlens.llm.near_duplicates import near_duplicate_groups
+from cohortlens.llm.near_duplicates import _odd_cells, near_duplicate_groups
 from cohortlens.llm.passages import without_repeats
 from llm.texts import documents_frame, made_up_documents
 
@@ -90,3 +91,15 @@ def test_tables_without_rows(spark):
     assert without_repeats(none).count() == benchmark_spans(none, benchmark).count() == near_duplicate_groups(none).count() == 0
     some = documents_frame(spark, made_up_documents())
     assert benchmark_spans(some, benchmark).filter("size(spans) > 0").count() == 0
+
+
+def test_sketches_never_differ_in_more_cells_than_the_sets_in_elements():
+    random = np.random.default_rng(3)
+    sizes = [0, 1, 40, 300, 5000]
+    elements = [random.integers(0, 2**64, size, np.uint64) for size in sizes]
+    elements += [np.r_[own[: len(own) * 9 // 10], random.integers(0, 2**64, len(own) // 10, np.uint64)] for own in elements]
+    bits = _odd_cells(np.concatenate(elements), np.r_[0, np.cumsum([len(own) for own in elements])])
+    for i, one in enumerate(elements):
+        for j, two in enumerate(elements):
+            differing = sum(int(cell).bit_count() for cell in (bits[i] ^ bits[j]).view(np.uint64))
+            assert differing <= len(np.setxor1d(one, two))
