@@ -8,6 +8,7 @@ half, stops, lands the rest and drains again from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -81,12 +82,33 @@ def test_failure_alert_stream_emits_each_alert_once(spark, data_root, scratch_di
                  _Starter(spark, lambda s: listing_streams.start_failure_alert(
                      s, f"{out}/state", f"{out}/ck")))
     emitted = listing_streams.emitted_alerts(spark, f"{out}/state")
-    assert emitted.count() == emitted.select("job_id", "active_at").distinct().count()
+    said = ["instance", "job_id", "active_at", "fired_at", "stands"]  # a moved or undone alert is a row of its own
+    assert emitted.count() == emitted.select(said).distinct().count()
     got = listing_streams.failure_alert_view(spark, f"{out}/state")
     want = listings.sustained_failure_alert(spark, d).drop("last_seen_at")
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
+def test_late_polls_correct_emitted_alerts(spark):
+    """Made-up alerts: one moves, one is undone and comes back, one stays."""
+    columns = "instance string, job_id string, active_at timestamp, fired_at timestamp, severity string, summary string, description string"
+    at = lambda minute: dt.datetime(2026, 1, 5, 8, minute)
+    alert = lambda job, start, fired: ("host", job, at(start), at(fired), "critical", f"{job} fails", None)
+    rounds = [[alert("a", 0, 5), alert("b", 1, 6), alert("c", 2, 7)],
+              [alert("a", 0, 6), alert("c", 2, 7)],
+              [alert("a", 0, 6), alert("b", 1, 6), alert("c", 2, 7)],
+              []]
+    emitted = spark.createDataFrame([], listing_streams.ALERT_SCHEMA)
+    sizes = []
+    for batch, alerts in enumerate(rounds):
+        fired = spark.createDataFrame(alerts, columns)
+        changes = listing_streams.alert_changes(fired, listing_streams.standing_alerts(emitted)).collect()
+        sizes.append(len(changes))
+        emitted = spark.createDataFrame([*emitted.collect(), *[(*row, batch) for row in changes]], listing_streams.ALERT_SCHEMA)
+        assert sorted(listing_streams.standing_alerts(emitted).select(*fired.columns).collect()) == sorted(fired.collect())
+    assert sizes == [3, 2, 1, 3]
+
+
 def test_run_table_stream_matches_batch_merge(spark, data_root, scratch_dir):
     d = f"{data_root}/sf0.001"
     out = f"{scratch_dir}/out"
