@@ -24,7 +24,8 @@ def _value(token: str, names: list[str] | None, low: int) -> int:
 
 
 def _field(text: str, low: int, high: int, names: list[str] | None = None) -> list[int]:
-    """Values of one field: ``*``, lists, ranges and ``/`` steps."""
+    """Values of one field: ``*``, lists, ranges and ``/`` steps.  A range may
+    run past the field's end, as in ``FRI-MON``."""
     values: set[int] = set()
     for part in text.split(","):
         step, stepped = 1, "/" in part
@@ -41,9 +42,11 @@ def _field(text: str, low: int, high: int, names: list[str] | None = None) -> li
         else:
             start = _value(part, names, low)
             end = high if stepped else start
-        if start < low or end > high or start > end:
+        if min(start, end) < low or max(start, end) > high:
             raise ValueError(f"value out of range in {text!r}")
-        values.update(range(start, end + 1, step))
+        size = high - low + 1
+        last = end if start <= end else end + size
+        values.update((value - low) % size + low for value in range(start, last + 1, step))
     return sorted(values)
 
 

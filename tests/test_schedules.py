@@ -112,6 +112,8 @@ def test_missed_fires_match_brute_force(spark):
 @pytest.mark.parametrize("expr, expected", [
     ("0 */5 * * * ?", {"times_of_day": 288, "months": 12, "days_of_month": None, "days_of_week": None}),
     ("0 15 6 ? * MON-FRI", {"times_of_day": 1, "days_of_week": [2, 3, 4, 5, 6]}),
+    ("0 0 22-2 ? NOV-FEB FRI-MON", {"times_of_day": 5, "months": [1, 2, 11, 12], "days_of_week": [1, 2, 6, 7]}),
+    ("0 0 20-4/3 * * ?", {"times_of_day": 3}),
     ("30 0/20 8-9 1,15 JAN,JUL ?", {"times_of_day": 6, "months": [1, 7], "days_of_month": [1, 15]}),
 ])
 def test_expand_quartz(expr, expected):
