@@ -30,7 +30,8 @@ from cohortlens.session import fresh_work_path
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 _CELLS = 1024  # bits of a text's sketch
-_ASKING = 128  # texts of a band that are compared with its others in a later round
+_ASKING = 128  # texts of a band that are compared with its others in the second round
+_BLOCK = 512  # texts, about, that are compared with the others of their band by one task in the last round
 # Chances of more than 0, 1, 2, ... darts on a unit square, as 64-bit thresholds (mean one dart).
 _MORE = [np.uint64(int((1 - sum(math.exp(-1) / math.factorial(i) for i in range(n + 1))) * 2.0**64)) for n in range(14)]
 
@@ -234,10 +235,10 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     words are copies and always share a group. A text without words, null
     texts too, is a group of its own.
 
-    Within a band that several texts share, one of them is compared with the
-    others, however many they are, instead of all with all. Where a band still
-    holds texts of different groups, further rounds compare them with some
-    more of its texts, until a round finds no link that joins two groups.
+    Texts that share a band are compared in three rounds: first one text of
+    each band with its others, then some more, and in the last round all that
+    are still in different groups. The first two join most copies, so that few
+    pairs are left for the last.
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     signed = _stored(_signed(source, shingle, bands, rows))
@@ -248,21 +249,29 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     sets = _stored(_sets(source, keyed.select(F.col("node").alias("content")), shingle))
     sketches = signed.groupBy(F.col("content").alias("node")).agg(F.first("sketch").alias("sketch"))
     labels = _stored(sketches.join(keyed, "node", "left_semi").withColumn("label", F.col("node")))
-    turn = 0
-    while True:
+    alike = _may_be_similar("x.sketch", "sketch", bands * rows, similarity)
+    for turn in range(3):
         marked = keyed.join(labels, "node").select("band", "node", "label", "sketch")
         counts = marked.groupBy("band", "label").agg(F.count("*").alias("n"))
         marked = _stored(marked.join(counts, ["band", "label"]))
-        unsettled = marked.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-        # The first round joins most copies; then a few groups are left in a band, and several texts can ask at once.
-        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        asking = (marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
-                  .join(unsettled.select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("node", "label", "n", "sketch")).alias("asking")))
-        # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
-        larger = "x.n > n or x.n = n and x.label < label" if turn else "true"
-        alike = _may_be_similar("x.sketch", "sketch", bands * rows, similarity)
-        asked = marked.join(asking, "band").select("node", "label", F.expr(
-            f"transform(filter(asking, x -> x.label <> label and ({larger}) and {alike}), x -> struct(x.node, x.label))").alias("by"))
+        unsettled = (counts.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("largest"))
+                     .filter("all > largest.n").withColumn("blocks", F.ceil((F.col("all") - F.col("largest.n")) / _BLOCK)))
+        open_bands = marked.join(unsettled, "band")
+        if turn < 2:
+            order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+            asking = (open_bands.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (_ASKING if turn else 1))
+                      .withColumn("block", F.lit(0)))
+            answering = marked.withColumn("block", F.lit(0))
+            # Texts of the larger group ask those of the smaller, never a few strays a whole large group.
+            chosen = "x.n > n or x.n = n and x.label < label" if turn else "true"
+        else:
+            # Of two groups the smaller asks, so the largest of a band needn't and every pair meets once.
+            asking = open_bands.filter("label <> largest.label").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+            answering = open_bands.withColumn("block", F.explode(F.expr("sequence(0, cast(blocks as int) - 1)")))
+            chosen = "x.n < n or x.n = n and x.label < label"
+        asking = asking.groupBy("band", "block").agg(F.collect_list(F.struct("node", "label", "n", "sketch")).alias("asking"))
+        asked = answering.join(asking, ["band", "block"]).select("node", "label", F.expr(
+            f"transform(filter(asking, x -> x.label <> label and ({chosen}) and {alike}), x -> struct(x.node, x.label))").alias("by"))
         # Two texts often share several bands; a text's bands are put together before its pairs are spelt out.
         pairs = (asked.filter("size(by) > 0").groupBy("node", "label").agg(F.array_distinct(F.flatten(F.collect_list("by"))).alias("by"))
                  .select(F.col("node").alias("a"), F.col("label").alias("la"), F.explode("by").alias("by"))
@@ -273,14 +282,14 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         links = _stored(pairs.join(two, "b").join(one, "a")
                  .filter(common >= similarity * (F.size("ea") + F.size("eb") - common))
                  .select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b")).distinct())
-        if not links.limit(1).count():
-            break
-        labels = _stored(merge_labels(labels, links))
+        if links.limit(1).count():
+            labels = _stored(merge_labels(labels, links))
         # A band of few texts has now compared all with all.
-        if turn:
+        if turn == 1:
             large = keyed.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > _ASKING).select("band")
             keyed = _stored(keyed.join(large, "band"))
-        turn += 1
+            if not keyed.limit(1).count():
+                break
     grouped = (signed.select("id", "content")
                .join(labels.select(F.col("node").alias("content"), "label"), "content", "left")
                .select("id", F.coalesce("label", "content").alias("label")))

@@ -85,6 +85,15 @@ def test_near_duplicate_groups(spark):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    template = " ".join(f"common{i}" for i in range(60))
+    texts = [f"{template} " + " ".join(f"own{i}x{j}" for j in range(12)) for i in range(200)]
+    rows = list(enumerate([*texts, f"{texts[70]} more"]))
+    # With one row a band, most texts share their bands with many others.
+    found = {r.doc_id: r.class_id for r in near_duplicate_groups(documents_frame(spark, rows), bands=4, rows=1).collect()}
+    assert found == {i: 70 if i == 200 else i for i, _ in rows}
+
+
 def test_tables_without_rows(spark):
     none = documents_frame(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
