@@ -14,6 +14,9 @@ automaton of its own, which the documents' words then stream through.
    document id. For each anchor an automaton takes in one document after the
    other; before that, it gives the matching statistics of the document's
    words, and runs of ``min_words`` or more that it knows are repeats.
+   Around a common phrase there may be any number of different stretches. Runs
+   with such an anchor are shuffled one by one, by all their words, so that
+   only equal ones meet and no automaton grows with the corpus.
 4. The repeats go back to their documents, where their words are cut.
 """
 
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import words as W
 
 ANCHOR_WORDS = 5
+COMMON = 10_000  # an anchor of more stretches is common
 
 
 class SuffixAutomaton:
@@ -104,6 +108,19 @@ def _anchored_runs(batch: pa.RecordBatch, min_words: int):
     return text, anchors[new], texts[new], whole[new], np.diff(np.r_[new, len(whole)])
 
 
+def _singly(words: np.ndarray, common: np.ndarray, min_words: int, anchors: np.ndarray, texts: np.ndarray,
+            starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The series of runs, those with a common anchor cut into single runs that have a hash of all their words as anchor."""
+    often = np.isin(anchors, common)
+    if not often.any():
+        return anchors, texts, starts, runs
+    times = np.where(often, runs, 1)
+    at = np.repeat(np.arange(len(runs)), times)
+    starts = starts[at] + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+    return (np.where(often[at], W.sequence_hashes(words, min_words)[starts], anchors[at]), texts[at], starts,
+            np.where(often[at], 1, runs[at]))
+
+
 def _known_here(codes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Flags for stretches that a smaller id of the same batch holds word for word.
 
@@ -124,8 +141,8 @@ def _known_here(codes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np
     return known
 
 
-def _repeated_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
-    """A key filter of the anchors that stand in more than one document."""
+def _repeated_anchors(documents: DataFrame, min_words: int) -> DataFrame:
+    """The anchors that stand in more than one document, and the number ``n`` of their stretches."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
@@ -134,21 +151,25 @@ def _repeated_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
 
     kind = documents.schema["id"].dataType.simpleString()
     ids = documents.mapInArrow(anchors, f"anchor long, id {kind}").groupBy("anchor").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"))
-    return W.key_filter(ids.filter("low < high"), "anchor")
+        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    return ids.filter("low < high").select("anchor", "n")
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 13) -> DataFrame:
     """Stretches of words of (id, text) rows that an earlier id also holds:
     ``id``, ``start`` and ``end`` in words, with overlaps between rows."""
     kind = documents.schema["id"].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(documents, min_words))
+    repeated = _repeated_anchors(documents, min_words).checkpoint()
+    common = repeated.filter(F.col("n") > COMMON).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+    shared = documents.sparkSession.sparkContext.broadcast((W.key_filter(repeated, "anchor"), common))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor_filter, often = shared.value
         for batch in W.slices(batches):
             text, anchors, texts, starts, runs = _anchored_runs(batch, min_words)
-            held = W.may_hold(shared.value, anchors)
-            anchors, texts, starts, lengths = anchors[held], texts[held], starts[held], runs[held] + min_words - 1
+            held = W.may_hold(anchor_filter, anchors)
+            anchors, texts, starts, runs = _singly(text.hashes, often, min_words, anchors[held], texts[held], starts[held], runs[held])
+            lengths = runs + min_words - 1
             at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
             codes = (text.hashes[at] >> np.uint64(32)).astype(np.uint32)
             known = _known_here(codes, lengths, pa.compute.rank(batch.column("id"), tiebreaker="dense").to_numpy()[texts])

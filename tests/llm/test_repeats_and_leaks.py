@@ -8,14 +8,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortlens.llm import passages
 from cohortlens.llm.decontamination import benchmark_spans
 from cohortlens.llm.near_duplicates import _odd_cells, near_duplicate_groups
 from cohortlens.llm.passages import without_repeats
 from llm.texts import documents_frame, made_up_documents
 
 
-@pytest.mark.parametrize("n", [13, 3])
-def test_repeated_passages(spark, n):
+@pytest.mark.parametrize("n, common", [(13, 10_000), (3, 10_000), (13, 2), (3, 2)])
+def test_repeated_passages(spark, monkeypatch, n, common):
+    monkeypatch.setattr(passages, "COMMON", common)
     rows = made_up_documents()
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", x or "") for i, x in rows}
     first: dict = {}
@@ -35,6 +37,14 @@ def test_repeated_passages(spark, n):
             assert row.kept_text == texts[row.doc_id]
 
 
+def test_runs_around_a_common_phrase_meet_only_their_equals():
+    words = np.arange(100, 140, dtype=np.uint64)
+    series = np.array([7, 9], np.uint64), np.array([0, 0]), np.array([2, 20]), np.array([3, 4])
+    anchors, texts, starts, runs = passages._singly(words, np.array([7], np.uint64), 13, *series)
+    assert starts.tolist() == [2, 3, 4, 20] and runs.tolist() == [1, 1, 1, 4] and texts.tolist() == [0] * 4
+    assert len(set(anchors.tolist())) == 4 and anchors[3] == 9
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 400])
 def test_benchmark_spans(spark, block_bytes):
     rows = made_up_documents(2)
