@@ -4,8 +4,9 @@ Texts are ordered by a hash, so that copies of a text lie together, and split
 into a fixed number of atomic groups that no shard boundary may cut. The
 largest shard is as small as that order allows: a binary search over shard
 capacities fills shards greedily with whole groups and keeps the smallest
-capacity for which the shards are enough. Only the sizes of the groups, a
-bounded table, meet in one place.
+capacity for which the shards are enough. Within it, each shard gets an even
+share of what is left, so one very large text leaves the others spread evenly.
+Only the sizes of the groups, a bounded table, meet in one place.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ def group_of(text: str, groups: int = GROUPS):
 
 def shard_of_groups(sizes: DataFrame, shards: int) -> DataFrame:
     """``part`` and ``shard`` of rows (part, size), cut into at most ``shards``
-    contiguous runs by part whose largest total is the smallest possible.
+    contiguous runs by part whose largest total is the smallest possible and
+    whose others are nearly even. None is empty if there are enough parts.
 
     The number of parts must be bounded: their sizes become one array.
     """
@@ -38,10 +40,26 @@ def shard_of_groups(sizes: DataFrame, shards: int) -> DataFrame:
         if(b.low >= b.high, b, if({fill.format(capacity=f'({middle})')} <= {shards},
            struct(b.low as low, {middle} as high), struct({middle} + 1 as low, b.high as high)))).low"""
     capacity = ordered.select(F.expr(search)).first()[0]
-    # The first part of each shard but the first, found by filling once more.
-    starts = f"""aggregate(parts, struct(0L as filled, cast(array() as array<int>) as starts), (s, x) ->
-        if(s.filled + x.size > {capacity}, struct(x.size as filled, concat(s.starts, array(x.part)) as starts),
-           struct(s.filled + x.size as filled, s.starts as starts))).starts"""
+    # Where the last 1, 2, ... shards can begin at the earliest, filled from the end.
+    latest = f"""aggregate(reverse(parts), struct(0L as filled, 0 as part, cast(array() as array<int>) as starts), (s, x) ->
+        if(s.filled + x.size > {capacity}, struct(x.size as filled, x.part as part, concat(s.starts, array(s.part)) as starts),
+           struct(s.filled + x.size as filled, x.part as part, s.starts as starts))).starts"""
+    # An even share, to which parts larger than a shard's share count as one share.
+    share = f"""aggregate(sequence(1, 40), 1e18D, (t, i) ->
+        aggregate(parts, 0D, (s, x) -> s + least(cast(x.size as double), t)) / {shards})"""
+    # The first part of each shard but the first. A shard ends when it is full, or has its
+    # share of what is left and the rest fits, or when each part left needs a shard.
+    weight = "least(cast(x.size as double), share)"
+    ends = f"""s.own > 0 and (s.filled + x.size > {capacity} or s.used < {shards} and
+        coalesce(get(latest, {shards} - s.used - 1), x.part) <= x.part and
+        (s.weight + {weight} / 2 > s.left / ({shards} - s.used + 1) or size(parts) - s.place <= {shards} - s.used))"""
+    starts = f"""aggregate(parts, struct(1 as used, 0 as own, 0 as place, 0L as filled, 0D as weight, share * {shards} as left,
+                                     cast(array() as array<int>) as starts), (s, x) ->
+        if({ends}, struct(s.used + 1 as used, 1 as own, s.place + 1 as place, x.size as filled, {weight} as weight,
+                          s.left - s.weight as left, concat(s.starts, array(x.part)) as starts),
+           struct(s.used as used, s.own + 1 as own, s.place + 1 as place, s.filled + x.size as filled,
+                  s.weight + {weight} as weight, s.left as left, s.starts as starts))).starts"""
+    ordered = ordered.select("parts", F.expr(latest).alias("latest"), F.expr(share).alias("share")).checkpoint()
     return (ordered.select("parts", F.expr(starts).alias("starts")).select(F.explode("parts").alias("x"), "starts")
             .select("x.part", F.expr("size(filter(starts, s -> s <= x.part))").alias("shard")))
 

@@ -49,6 +49,16 @@ def test_smallest_capacity(spark, seed):
     assert max(sum(s for s, p in zip(sizes, placed, strict=True) if p == k) for k in range(4)) == _least_capacity(sizes, 4)
 
 
+@pytest.mark.parametrize("at", [0, 450, 999])
+def test_one_large_part_leaves_the_others_even(spark, at):
+    sizes = [500 if i == at else 1 for i in range(1000)]
+    totals = Counter()
+    for r in shard_of_groups(spark.createDataFrame(list(enumerate(sizes)), "part int, size long"), 10).collect():
+        totals[r.shard] += sizes[r.part]
+    assert set(totals) == set(range(10))
+    assert sorted(totals.values())[-2] <= 1.3 * 999 / 9
+
+
 def test_shards(spark):
     rows = made_up_documents()
     found = shards_by_size(documents_frame(spark, rows), 5).collect()
