@@ -5,11 +5,13 @@ Each job takes ``(spark, data_dir)`` and reads ``{data_dir}/{table}.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (archives, byte_pairs, decontamination, language, licences, near_duplicates, neighbours, passages,
-                            sharding, toxicity)
+                            periodic, secrets, sharding, token_alignment, toxicity)
 from cohortlens.session import fresh_work_path
 
 SHARDS = 24
@@ -107,3 +109,40 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = tokens.select(F.struct("doc_id", F.size("token_ids").cast("long").alias("n_tokens")).alias("row"), "token_ids")
     return byte_pairs.spell(counted, vocabulary, id_column="row").select(
         "row.doc_id", "row.n_tokens", F.sha2("decimals", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each other in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pieces = os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    path = fresh_work_path(spark, "aligned-tokens")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    ranked = token_alignment.rank_links(spark.read.parquet(path), token_alignment.piece_count(pieces))
+    return ranked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document: counts and a digest of keys found by their
+    name or form, and the spans of all kinds."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = [rule.kind for rule in secrets.KEY_RULES]
+    keys = F.filter("secrets", lambda x: x["kind"].isin(kinds))
+    return found.select("doc_id", *map(of_kind, kinds), F.sha2(listed(keys), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's stretches of 24 words or more that repeat three times or more,
+    the one with the most repeats, and digests of all of them and of the text without the repeats."""
+    found = periodic.find_runs(documents, least=24, times=3)
+    most = F.array_min(F.transform("runs", lambda x: F.struct(-(x["length"] / x["period"]), x["start"], x["period"], x["length"])))
+    listed = F.array_join(F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2(words, 256).alias("collapsed_sha256"))
