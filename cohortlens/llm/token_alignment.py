@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,11 @@ from tokenizers import Tokenizer
 from cohortlens.llm import words as W
 from cohortlens.llm.byte_pairs import Spelling
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+_UNITS_AT_ONCE = 1000
 
 _UNIT_END = re.compile(r"(?<=\S) (?=\S)")
+_SPACE_AT_END = re.compile(r"^\s|\s\Z")
 _MARKS = [b",", b"|", b";", b""]
 
 
@@ -60,9 +62,11 @@ class Vocabularies:
                                  for i, x in enumerate(names)])
         self.numbers = Spelling([b"%d%s" % (i, mark) for i in range(max(size, len(own))) for mark in _MARKS])
 
-    def encode(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = self.a.encode_batch_fast([" " + x for x in units], add_special_tokens=False)
-        return [x.ids for x in a], self.b.encode(units, num_threads=1)
+    def encode_a(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.a.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)]
+
+    def encode_b(self, texts: list[str]) -> list[list[int]]:
+        return self.b.encode(texts, num_threads=1)
 
 
 @lru_cache(maxsize=2)
@@ -93,6 +97,23 @@ def _spelt_exactly(ids: np.ndarray, counts: np.ndarray, spelling: Spelling, text
     return exact
 
 
+def _tokens(units: list[str], texts: list[bytes], encode: Callable[[list[str]], list[list[int]]],
+            spelling: Spelling) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All token ids, how many each unit has and whether they spell it exactly. Units
+    without white space at an end come first, and many of them are encoded as one
+    text; only if that alters any of them, each is encoded by itself."""
+    joined = sum(not _SPACE_AT_END.search(x) for x in units)
+    edges = [*range(0, joined, _UNITS_AT_ONCE), *range(joined, len(units) + 1)]
+    parts = [slice(*edge) for edge in pairwise(edges)]
+    ids, counts = _flat(encode([" ".join(units[part]) for part in parts]))
+    if _spelt_exactly(ids, counts, spelling, [b"".join(texts[part]) for part in parts]).all():
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        last = np.searchsorted(np.cumsum(spelling.lengths[ids]), ends)
+        return ids, np.diff(last, prepend=-1), np.ones(len(units), bool)
+    ids, counts = _flat(encode(units))
+    return ids, counts, _spelt_exactly(ids, counts, spelling, texts)
+
+
 class Units:
     """Distinct units of text with their tokens, groups and overlapping pairs.
     ``exact`` is false for units that either tokenizer alters; they have no tokens."""
@@ -100,9 +121,9 @@ class Units:
     def __init__(self, units: list[str], vocabularies: Vocabularies):
         texts = [b" " + x.encode() for x in units]
         every = np.arange(len(units))
-        (a_ids, self.n_a), (b_ids, self.n_b) = map(_flat, vocabularies.encode(units))
-        self.exact = (_spelt_exactly(a_ids, self.n_a, vocabularies.a_bytes, texts)
-                      & _spelt_exactly(b_ids, self.n_b, vocabularies.b_bytes, texts))
+        a_ids, self.n_a, a_exact = _tokens(units, texts, vocabularies.encode_a, vocabularies.a_bytes)
+        b_ids, self.n_b, b_exact = _tokens(units, texts, vocabularies.encode_b, vocabularies.b_bytes)
+        self.exact = a_exact & b_exact
         a_ids, b_ids = a_ids[np.repeat(self.exact, self.n_a)], b_ids[np.repeat(self.exact, self.n_b)]
         self.n_a, self.n_b = self.n_a * self.exact, self.n_b * self.exact
         a_lengths, b_lengths = vocabularies.a_bytes.lengths[a_ids], vocabularies.b_bytes.lengths[b_ids]
@@ -142,7 +163,8 @@ def _listings(ids: np.ndarray, own: np.ndarray, group: np.ndarray, is_b: np.ndar
 
 def _aligned(batch: pa.RecordBatch, block: int, vocabularies: Vocabularies) -> pa.RecordBatch:
     own = [_UNIT_END.split(text) if text else [] for text in batch.column("text").to_pylist()]
-    index = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(own)))}
+    distinct = dict.fromkeys(chain.from_iterable(own))
+    index = {unit: i for i, unit in enumerate(sorted(distinct, key=lambda x: _SPACE_AT_END.search(x) is not None))}
     units = Units(list(index), vocabularies)
     lengths = np.fromiter(map(len, own), np.int64, len(own))
     held = np.fromiter(map(index.__getitem__, chain.from_iterable(own)), np.int64, int(lengths.sum()))
