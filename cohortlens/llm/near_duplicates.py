@@ -214,7 +214,10 @@ def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
         F.col("a").alias("node"), F.least("a", "low").alias("parent")))
     while True:
         around = both.join(parents.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("parent").alias("near"))
-        lower = parents.join(around, parents.node == around.a).select("node", "parent", F.least("parent", "near").alias("next"))
+        # A smaller label goes to the node that sees it and to that node's parent, so long chains fold up in a few rounds.
+        seen = parents.join(around, parents.node == around.a).select("node", "parent", "near")
+        offers = seen.select("node", F.least("parent", "near").alias("next")).union(seen.select("parent", F.least("parent", "near")))
+        lower = parents.join(offers.groupBy("node").agg(F.min("next").alias("next")), "node")
         above = parents.select(F.col("node").alias("next"), F.col("parent").alias("top"))
         stepped = lower.join(above, "next").select("node", F.col("top").alias("parent"), (F.col("top") != F.col("parent")).alias("moved"))
         stepped = _stored(stepped)

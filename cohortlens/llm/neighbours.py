@@ -116,7 +116,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column: s
     smaller id. Vectors that are null, all zero or hold a null or non-finite
     number take no part, nor do those of another length than most. Ids are
     whole numbers. Centres come from at most ``sample_rows`` vectors; every
-    vector is indexed. A query probes the share ``probe`` of the lists.
+    vector is indexed. A query probes the share ``probe`` of the lists, or all of them
+    if those hold few rows.
     """
     def clean(table: DataFrame) -> DataFrame:
         rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -168,6 +169,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, id_column: s
                 turned = index.turned(own, rows=False)
                 probes = np.zeros((len(own), lists), dtype=bool)
                 np.put_along_axis(probes, index.near(turned, max(1, round(probe * lists))), True, axis=1)
+                probes[probes @ counts <= 4 * k] = True  # too few rows to choose from
                 far = np.square(own).sum(axis=1) + index.largest - 2 * index.reached(turned, probes, k)
                 asked = np.zeros((len(own), width + 1), np.int64)
                 for edge, step in ((bounds[0], 1), (bounds[1] + 1, -1)):

@@ -156,8 +156,9 @@ def _repeated_anchors(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 13) -> DataFrame:
-    """Stretches of words of (id, text) rows that an earlier id also holds:
-    ``id``, ``start`` and ``end`` in words, with overlaps between rows."""
+    """Stretches of words of (id, version, text) rows that an earlier id also
+    holds: ``id``, ``version``, ``start`` and ``end`` in words, with overlaps
+    between rows. ``version`` is a whole number that tells apart the texts of one id."""
     kind = documents.schema["id"].dataType.simpleString()
     repeated = _repeated_anchors(documents, min_words).checkpoint()
     common = repeated.filter(F.col("n") > COMMON).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
@@ -179,18 +180,19 @@ def repeated_spans(documents: DataFrame, min_words: int = 13) -> DataFrame:
             starts = starts - text.first[texts]
             yield pa.record_batch({
                 "anchor": np.where(known, W.mix(anchors + texts.astype(np.uint64)), anchors).view(np.int64),
-                "id": batch.column("id").take(pa.array(texts)), "start": starts, "end": starts + lengths,
+                "id": batch.column("id").take(pa.array(texts)), "version": batch.column("version").take(pa.array(texts)),
+                "start": starts, "end": starts + lengths,
                 "words": pa.compute.if_else(pa.array(known), None, words)})
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor = last = automaton = None
         waiting: list[list[int]] = []
         for batch in batches:
-            ids, starts, ends = [], [], []
+            rows, starts, ends = [], [], []
             columns = (batch.column(x).to_pylist() for x in ("anchor", "id", "start", "end", "words"))
-            for key, doc, start, stop, codes in zip(*columns, strict=True):
+            for row, (key, doc, start, stop, codes) in enumerate(zip(*columns, strict=True)):
                 if codes is None:
-                    ids.append(doc)
+                    rows.append(row)
                     starts.append(start)
                     ends.append(stop)
                     continue
@@ -207,18 +209,19 @@ def repeated_spans(documents: DataFrame, min_words: int = 13) -> DataFrame:
                     if length >= min_words:
                         run = end - min_words if run is None else run
                         if end == len(known) or known[end] < min_words:
-                            ids.append(doc)
+                            rows.append(row)
                             starts.append(start + run)
                             ends.append(start + end)
                             run = None
                 if min(known[min_words - 1:]) < min_words:
                     waiting.append(words)
-            yield pa.record_batch({"id": pa.array(ids, batch.schema.field("id").type),
+            own = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
+            yield pa.record_batch({"id": own.column("id"), "version": own.column("version"),
                                    "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
 
-    around = documents.mapInArrow(stretches, f"anchor long, id {kind}, start long, end long, words binary")
+    around = documents.mapInArrow(stretches, f"anchor long, id {kind}, version int, start long, end long, words binary")
     return (around.repartition("anchor").sortWithinPartitions("anchor", "id")
-            .mapInArrow(stream, f"id {kind}, start long, end long"))
+            .mapInArrow(stream, f"id {kind}, version int, start long, end long"))
 
 
 def without_repeats(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -229,10 +232,11 @@ def without_repeats(documents: DataFrame, *, id_column: str = "doc_id", text: st
     word in a run of ``min_words`` words that also stands in a document with
     a smaller id is cut, with the white space after it; all runs are judged on
     the texts as given. Texts without a repeat stay as they are, null texts
-    stay null with no words. Rows with equal ids never repeat one another.
+    stay null with no words. Rows with equal ids never repeat one another, but
+    each may repeat a smaller id. Rows without an id are kept as they are.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    spans = (repeated_spans(rows.filter("id is not null"), min_words).groupBy("id")
+    rows = documents.select(F.col(id_column).alias("id"), F.hash(text).alias("version"), F.col(text).alias("text"))
+    spans = (repeated_spans(rows.filter("id is not null"), min_words).groupBy("id", "version")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,6 +267,6 @@ def without_repeats(documents: DataFrame, *, id_column: str = "doc_id", text: st
                 "n_words": np.diff(own.first), "n_removed": counts[own.first[1:]] - counts[own.first[:-1]]})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(spans, "id", "left").select("id", "text", "spans")
+    return (rows.join(spans, ["id", "version"], "left").select("id", "text", "spans")
             .mapInArrow(cut, f"id {kind}, kept_text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_column))
