@@ -1,10 +1,13 @@
 """Prepare a raw text corpus for training, stage by stage.
 
-Each stage takes the documents that its predecessor kept and returns the
-documents it keeps, with the columns of the table; the last returns their
-tokens. ``run`` writes every stage's result as Parquet in the shared work
+Each stage takes the documents that its predecessor kept, read from Parquet, and
+returns the documents it keeps, with the columns of the table; the last returns
+their tokens. ``run`` writes every stage's result as Parquet in the shared work
 folder and reads it again, so no stage is computed twice and a lost executor
 costs only its own tasks.
+
+A stage decides on rows, not on values of ``doc_id``: documents without an id,
+or with one that others have too, are each kept or dropped by their own text.
 """
 
 from __future__ import annotations
@@ -16,36 +19,57 @@ from cohortlens.llm import byte_pairs, decontamination, language, near_duplicate
 from cohortlens.session import fresh_work_path
 
 MIN_LANGUAGE_SCORE = 0.4
+BENCHMARK_WORDS = 10
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row of a Parquet table as ``doc``, with its text and a number ``row``
+    of its own: that of its file and its place in the file. It is the same however
+    often and on whatever machines the table is read."""
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    paths = sorted(r.path for r in docs.select(file.alias("path")).distinct().collect())  # a path per file, not data
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"), file.alias("path"), place.alias("place"))
+    return rows.join(files, "path").select(F.expr("shiftleft(file, 40) + place").alias("row"), "text", "doc")
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id")).distinct(), "doc_id", "left_semi").select(docs.columns)
+def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.join(chosen.select("row"), "row", "left_semi").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and texts that fit no language well."""
-    found = language.identify(docs, language.train(docs))
-    return _keep(docs, found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    rows = numbered(docs)
+    model = language.train(rows.select("row", "text", "doc.lang"), id_column="row")
+    found = language.identify(rows, model, id_column="row")
+    return _keep(rows, found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _keep(docs, near_duplicates.near_duplicate_groups(docs).filter("doc_id = class_id"))
+    """Keep the first document of each group of near-duplicates."""
+    rows = numbered(docs)
+    return _keep(rows, near_duplicates.near_duplicate_groups(rows, id_column="row").filter("row = class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents of which nothing is left."""
-    kept = passages.without_repeats(docs, min_words=50).filter("n_removed < n_words").select(
-        "doc_id", F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("new_text"))
-    text = F.coalesce("new_text", "text")
-    changed = docs.join(kept, "doc_id")
-    return changed.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    rows = numbered(docs)
+    kept = passages.without_repeats(rows, id_column="row", min_words=50).filter("n_removed < n_words").select(
+        "row", F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text"))
+    text = F.coalesce("kept_text", "text")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.join(kept, "row").select([changed[name].alias(name) if name in changed else F.col("doc")[name].alias(name)
+                                          for name in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item. Items of
+    fewer words, which clean documents may hold too, are left out."""
+    rows = numbered(docs)
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return _keep(docs, decontamination.benchmark_spans(docs, benchmark, window=10).filter("size(spans) = 0"))
+    words = F.regexp_count("text", F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"))
+    spans = decontamination.benchmark_spans(rows, benchmark.filter(words >= BENCHMARK_WORDS), id_column="row", window=BENCHMARK_WORDS)
+    return _keep(rows, spans.filter("size(spans) = 0"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
