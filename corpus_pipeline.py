@@ -20,6 +20,7 @@ from cohortlens.session import fresh_work_path
 
 MIN_LANGUAGE_SCORE = 0.4
 BENCHMARK_WORDS = 10
+BROADCAST_FILES = 100_000  # some 15 MB of paths
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -29,6 +30,8 @@ def numbered(docs: DataFrame) -> DataFrame:
     file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     paths = sorted(r.path for r in docs.select(file.alias("path")).distinct().collect())  # a path per file, not data
     files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
+    if len(paths) <= BROADCAST_FILES:
+        files = F.broadcast(files)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"), file.alias("path"), place.alias("place"))
     return rows.join(files, "path").select(F.expr("shiftleft(file, 40) + place").alias("row"), "text", "doc")
 
@@ -56,7 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows = numbered(docs)
     kept = passages.without_repeats(rows, id_column="row", min_words=50).filter("n_removed < n_words").select(
         "row", F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text"))
-    text = F.coalesce("kept_text", "text")
+    text = F.coalesce("kept_text", "doc.text")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.join(kept, "row").select([changed[name].alias(name) if name in changed else F.col("doc")[name].alias(name)
                                           for name in docs.columns])
