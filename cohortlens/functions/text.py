@@ -86,11 +86,33 @@ def oldest_age(c) -> Column:
     return _age_bound(c, 2)
 
 
+def single_age(c) -> Column:
+    """The age of a text that is one age number and nothing else; NULL otherwise."""
+    alone = F.regexp_extract(strip(c), rf"^({AGE_NUMBER})\z", 1)
+    return F.nullif(F.regexp_replace(alone, r"\s+", ""), F.lit("")).try_cast("double")
+
+
 def split_trimmed(c, sep: str = ",") -> Column:
     """Split text at a literal separator, trim each part and drop empty parts."""
     parts = F.transform(F.split(_col(c), _regex_literal(sep)), strip)
     return F.filter(parts, lambda p: p != F.lit(""))
 
 
+_END_OF_JSON = "<end of text>"
+
+
+def is_json(c, opening: str) -> Column:
+    """True when the whole text is one JSON value that starts with ``opening``
+    (``{`` for an object, ``[`` for an array); false for NULL.
+
+    Spark's JSON functions stop at the end of the first value. So the text is
+    read as one element of an array with a mark behind it: anything else that
+    follows the value breaks the array or adds elements to it."""
+    wrapped = F.concat(F.lit("["), _col(c), F.lit(f',"{_END_OF_JSON}"]'))
+    parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == _END_OF_JSON)
+    return F.coalesce(whole & F.ltrim(F.translate(_col(c), "\t\r\n", "   ")).startswith(opening), F.lit(False))
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -27,18 +27,12 @@ DURATION_METRIC = "job_run_duration_seconds"
 STATE_METRIC = "job_run_state"
 
 
-def is_json_object(body) -> "F.Column":
-    """True when the text parses as one complete JSON object."""
-    stripped = text.strip(body)
-    return (F.json_object_keys(body).isNotNull() & stripped.endswith(F.lit("}"))).eqNullSafe(F.lit(True))
-
-
 def classify_polls(listings: DataFrame) -> DataFrame:
     """Per-row poll fields: ``usable``, a quarantine ``reason`` (NULL when
     usable), the trimmed ``job_id`` and the parsed ``runs`` array.  Row-wise
     only, so it also runs on a stream."""
     status_ok = F.col("status_code") == 200
-    valid = is_json_object(F.col("body"))
+    valid = text.is_json("body", "{")
     reason = (F.when(~status_ok, F.lit("http_status"))
               .when(~valid, F.lit("invalid_json")))
     return (listings
@@ -304,3 +298,50 @@ def reconcile(polls: DataFrame, current: DataFrame) -> DataFrame:
     return (j.select("run_id", F.col("l.job_id").alias("job_id"),
                      F.col("l.result_state").alias("listed_result"), "history_result", issue.alias("issue"))
             .filter(F.col("issue").isNotNull()))
+
+
+def metric_stretches(samples: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
+    """One row per stretch in which a run's metric keeps its state and value, with
+    its first and last time and how many samples it holds. A gap of more than
+    ``gap_s`` seconds starts a new stretch. A series is that of one run, so both
+    windows and the aggregate share one shuffle by run and metric."""
+    series = ["instance", "job_id", "run_id", "metric"]
+    rows = samples.repartition(*series)
+    in_time = Window.partitionBy(*series).orderBy("ts")
+    held = F.struct("state", "value")
+    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_time))
+    goes_on = F.coalesce((gap <= gap_s * 1_000_000) & F.lag(held).over(in_time).eqNullSafe(held), F.lit(False))
+    numbered = rows.withColumn("starts", (~goes_on).cast("int")).withColumn("stretch", F.sum("starts").over(in_time))
+    return (numbered.groupBy(*series, "stretch")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.first("state").alias("state"),
+                 F.first("value").alias("value"), F.count("*").alias("samples"))
+            .select(*series, "first_ts", "last_ts", "state", "value", "samples"))
+
+
+def alert_coverage(current: DataFrame, polls: DataFrame, alerts: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """For each failed run that ended while its job was watched: when a scrape first
+    showed it, the first alert that covers it and the outcome.
+
+    A run is unseen if no scrape showed it, missed if no alert was firing when one
+    did, masked if the alert fired before the run was first shown, and otherwise
+    announced. Showings and alerts meet by job and hour: an alert is spread over
+    the hours it lasts, so neither a busy job nor a long alert meets everything.
+    """
+    watched = polls.groupBy("job_id").agg(F.min("scraped_at").alias("since"), F.max("scraped_at").alias("until"))
+    ended = F.timestamp_millis("end_time")
+    failed = (current.filter("result_state = 'FAILED'").select("run_id", F.col("job_id").alias("job"), "end_time",
+                                                               F.col("job_id").cast("string").alias("job_id"))
+              .join(watched, "job_id").filter((ended >= F.col("since")) & (ended <= F.col("until"))).drop("since", "until"))
+    bucket = lambda ts: F.floor(F.unix_seconds(ts) / bucket_s)
+    shown = (listed_runs(polls, scrape_wide=True).filter("result_state = 'FAILED'").select("job_id", "run_id", "scraped_at").distinct()
+             .join(failed.select("job_id", "run_id"), ["job_id", "run_id"], "left_semi")
+             .withColumn("bucket", bucket("scraped_at")).checkpoint())
+    firing = alerts.select("job_id", "fired_at", "last_seen_at",
+                           F.explode(F.sequence(bucket("fired_at"), bucket("last_seen_at"))).alias("bucket"))
+    covered = (shown.join(firing, ["job_id", "bucket"]).filter("scraped_at between fired_at and last_seen_at")
+               .groupBy("job_id", "run_id").agg(F.min("fired_at").alias("fired_at")))
+    first = shown.groupBy("job_id", "run_id").agg(F.min("scraped_at").alias("first_shown_at"))
+    outcome = (F.when(F.col("first_shown_at").isNull(), "unseen").when(F.col("fired_at").isNull(), "missed")
+               .when(F.col("fired_at") < F.col("first_shown_at"), "masked").otherwise("announced"))
+    return (failed.join(first, ["job_id", "run_id"], "left").join(covered, ["job_id", "run_id"], "left")
+            .select("run_id", F.col("job").alias("job_id"), "end_time", "first_shown_at", "fired_at", outcome.alias("outcome")))

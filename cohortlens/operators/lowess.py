@@ -116,13 +116,15 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def lowess(points: DataFrame, x: str, y: str, group: list[str] | None = None,
            frac: float = 0.3, robust_passes: int = 3, grid_step: float | None = None,
-           approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+           approximate: bool = False, accuracy: int = 10000, weight: str | None = None) -> DataFrame:
     """Robust LOWESS of ``y`` on ``x``, separately per ``group``.
 
     Returns one row per group and distinct x: the group columns, ``x``
     (double; the grid cell when ``grid_step`` is set), ``fitted`` from the
     last of ``robust_passes + 1`` fits, and ``n_rows``, the rows at that x.
-    Rows with a NULL or non-finite x or y are left out.
+    Rows with a NULL or non-finite x or y are left out.  ``weight`` names a
+    column that tells how many rows each row stands for; the fit is also taken
+    at an x where that is 0.
     """
     group = list(group or [])
     xv = F.col(x).cast("double")
@@ -133,11 +135,9 @@ def lowess(points: DataFrame, x: str, y: str, group: list[str] | None = None,
               & (F.abs(xv) != float("inf")) & (F.abs(yv) != float("inf")))
     gcols = [F.col(g) for g in group] if group else [F.lit(0).alias(_GROUP)]
     gnames = group if group else [_GROUP]
-    rows = points.filter(finite).select(*gcols, xv.alias("x"), yv.alias("y"))
-    if approximate:
-        base = rows.withColumn("cnt", F.lit(1).cast("bigint"))
-    else:
-        base = rows.groupBy(*gnames, "x", "y").agg(F.count(F.lit(1)).alias("cnt"))
+    times = F.col(weight) if weight else F.lit(1)
+    rows = points.filter(finite).select(*gcols, xv.alias("x"), yv.alias("y"), times.cast("bigint").alias("cnt"))
+    base = rows if approximate else rows.groupBy(*gnames, "x", "y").agg(F.sum("cnt").alias("cnt"))
     base = _cut(base)
 
     per_x = base.groupBy(*gnames, "x").agg(F.sum("cnt").alias("c"))

@@ -7,7 +7,7 @@ Catalyst collapses into one projection over the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
@@ -88,6 +88,11 @@ def parse_ages(df: DataFrame, age_col: str = "age_range") -> DataFrame:
     })
 
 
+def means_of(decimals: dict[str, int | None]) -> list[Column]:
+    """The mean of each column, rounded to its ``decimals`` unless they are None."""
+    return [(F.avg(c) if places is None else F.round(F.avg(c), places)).alias(c) for c, places in decimals.items()]
+
+
 def impute_with_mean(df: DataFrame, decimals: dict[str, int | None]) -> DataFrame:
     """Fill NULLs of each named column with that column's mean over ``df``.
 
@@ -97,28 +102,37 @@ def impute_with_mean(df: DataFrame, decimals: dict[str, int | None]) -> DataFram
     through the driver program.  A mean is rounded half away from zero to
     its column's ``decimals``, or left as it is where they are None.  A column with nothing to average stays NULL.
     """
-    means = [(F.avg(c) if places is None else F.round(F.avg(c), places)).alias(c) for c, places in decimals.items()]
-    found = df.select(F.struct(*means)).scalar()
+    found = df.select(F.struct(*means_of(decimals))).scalar()
     return df.withColumns({c: F.coalesce(F.col(c), found[c]) for c in decimals})
 
 
+# Columns whose gaps cleaning fills with their mean, and the decimals it is rounded to.
+MEAN_FILLS = {"youngest_age": 1, "oldest_age": 1, "sex_ratio": None}
+
+
+def typed(current: DataFrame, *keys: str) -> DataFrame:
+    """Current record versions with both counts present, every value typed and
+    unused fields dropped; gaps are not filled with means yet. ``keys`` are
+    columns to keep in front."""
+    return (current
+            .transform(drop_columns, schemas.STUDY_UNUSED_FIELDS)
+            .transform(require_present, "sample_size", "number_of_cases")
+            .transform(fill_constant, "area_s", "Unknown", "areas")
+            .transform(parse_counts)
+            .transform(parse_years)
+            .transform(parse_ages)
+            .select(
+                *keys, "record_id", "areas",
+                text.read_number("asd_prevalence_estimate_per").alias("prevalence_per_1000"),
+                "author", "country",
+                text.read_number("male_female_sex_ratio").alias("sex_ratio"),
+                F.col("cases_value").alias("cases"),
+                F.col("sample_size_value").alias("sample_size"),
+                F.col("year_published_value").alias("year_published"),
+                "year_started", "year_ended", "youngest_age", "oldest_age"))
+
+
 def clean(current: DataFrame) -> DataFrame:
     """The cleaning chain over current record versions: drop unused fields,
     keep records with both counts present, type every value and fill gaps."""
-    staged = (current
-              .transform(drop_columns, schemas.STUDY_UNUSED_FIELDS)
-              .transform(require_present, "sample_size", "number_of_cases")
-              .transform(fill_constant, "area_s", "Unknown", "areas")
-              .transform(parse_counts)
-              .transform(parse_years)
-              .transform(parse_ages)
-              .select(
-                  "record_id", "areas",
-                  text.read_number("asd_prevalence_estimate_per").alias("prevalence_per_1000"),
-                  "author", "country",
-                  text.read_number("male_female_sex_ratio").alias("sex_ratio"),
-                  F.col("cases_value").alias("cases"),
-                  F.col("sample_size_value").alias("sample_size"),
-                  F.col("year_published_value").alias("year_published"),
-                  "year_started", "year_ended", "youngest_age", "oldest_age"))
-    return impute_with_mean(staged, {"youngest_age": 1, "oldest_age": 1, "sex_ratio": None})
+    return impute_with_mean(typed(current), MEAN_FILLS)

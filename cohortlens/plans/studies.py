@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
-from cohortlens.functions import text
 from cohortlens.operators import studies as ops
 from cohortlens.operators import study_reports
 from cohortlens.operators.profile import profile_columns
@@ -72,11 +71,17 @@ def cleaned_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cleaning job: export the cleaned studies as CSV and the
-    report of their column types beside it, and return the export's rows."""
+    report of their column types beside it, and return the export's rows, as a
+    copy that a later run leaves alone."""
+    return read_clean_export(spark, refresh_clean_export(spark, data_dir)).checkpoint()
+
+
+def refresh_clean_export(spark: SparkSession, data_dir: str) -> str:
+    """Replace the standing export and its column report; returns the export's path."""
     export_path = output_path(spark, data_dir, "clean_studies")
     report = export_clean_studies(spark, data_dir, export_path)
     report.write.mode("overwrite").parquet(output_path(spark, data_dir, "clean_studies_columns"))
-    return read_clean_export(spark, export_path)
+    return export_path
 
 
 def export_clean_studies(spark: SparkSession, data_dir: str, export_path: str) -> DataFrame:
@@ -109,7 +114,7 @@ def validate_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report: each current record that cleaning drops or cannot
     fully read, once per reason.  The report is kept as a table beside the
     cleaned export."""
-    return spark.read.parquet(write_quarantine(spark, data_dir, output_path(spark, data_dir, "study_quarantine")))
+    return spark.read.parquet(write_quarantine(spark, data_dir, output_path(spark, data_dir, "study_quarantine"))).checkpoint()
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> str:
@@ -127,8 +132,3 @@ def study_revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def studies_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned studies per named area and country."""
     return study_reports.studies_by_area(cleaned_studies(spark, data_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "schemas", "text", "ops", "study_reports",
-    "profile_columns", "csv_files", "study_records", "annotations")]

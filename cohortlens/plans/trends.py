@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import trends
 from cohortlens.operators.lowess import lowess
-from cohortlens.plans.studies import clean_studies, cleaned_studies, read_clean_export
+from cohortlens.plans.studies import cleaned_studies, current_study_versions, read_clean_export, refresh_clean_export
 from cohortlens.session import output_path
 
 
@@ -37,9 +37,8 @@ def chart_table(spark: SparkSession, export_path: str) -> DataFrame:
 def prevalence_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job first, then build the chart table from its export
     and keep it beside the export."""
-    clean_studies(spark, data_dir)
-    export_path = output_path(spark, data_dir, "clean_studies")
-    return spark.read.parquet(write_chart_table(spark, export_path, output_path(spark, data_dir, "prevalence_trend")))
+    export_path = refresh_clean_export(spark, data_dir)
+    return spark.read.parquet(write_chart_table(spark, export_path, output_path(spark, data_dir, "prevalence_trend"))).checkpoint()
 
 
 def write_chart_table(spark: SparkSession, export_path: str, chart_path: str) -> str:
@@ -92,3 +91,18 @@ def lowess_trend_approx(spark: SparkSession, data_dir: str, grid_step: float = 0
                  approximate=True)
     return fit.select(F.col("x").alias("log10_sample_size"), "fitted",
                       F.col("n_rows").cast("bigint").alias("n_rows"))
+
+
+def lowess_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robust trend by year with a 90% bootstrap band around it."""
+    return trends.lowess_band_by_year(cleaned_studies(spark, data_dir))
+
+
+def prevalence_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-effects estimate of the prevalence per decade."""
+    return trends.meta_analysis(cleaned_studies(spark, data_dir))
+
+
+def prevalence_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies and their median prevalence per whole age they cover."""
+    return trends.prevalence_by_age(current_study_versions(spark, data_dir))

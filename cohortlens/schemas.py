@@ -42,6 +42,23 @@ STUDY_RECORDS = T.StructType(
     + [T.StructField(name, T.StringType()) for name in STUDY_SOURCE_FIELDS]
 )
 
+# One response of the open-data service to a request for a page of the study list.
+STUDY_PAGES = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("dataset_id", T.StringType()),
+    T.StructField("pull_id", T.LongType()),
+    T.StructField("pulled_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("page_offset", T.LongType()),
+    T.StructField("page_limit", T.IntegerType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+# The records of such a page, all values as text.
+STUDY_PAGE_BODY = T.ArrayType(T.StructType(
+    [T.StructField(name, T.StringType()) for name in [":id", ":updated_at", *STUDY_SOURCE_FIELDS]]))
+
 # Cleaned study table, in export order.
 CLEAN_STUDIES = T.StructType([
     T.StructField("record_id", T.StringType()),
@@ -153,6 +170,7 @@ RUN_LIST_BODY = T.StructType([
 
 TABLES = {
     "study_records": STUDY_RECORDS,
+    "study_pages": STUDY_PAGES,
     "job_runs": JOB_RUNS,
     "job_defs": JOB_DEFS,
     "exporters": EXPORTERS,

@@ -7,6 +7,7 @@ Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import schemas
@@ -24,10 +25,27 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def append_new(rows: DataFrame, path: str, key: str, by: str | None = None) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` doesn't hold
+    yet, in folders by the column ``by``; no earlier file is touched."""
+    try:
+        held = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = rows.join(held.select(key), key, "left_anti").select(rows.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    writer = rows.write.mode("append")
+    (writer.partitionBy(by) if by else writer).parquet(path)
+
+
 def study_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_records")
 
 
+def study_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "study_pages")
+
+
 def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_runs")
 

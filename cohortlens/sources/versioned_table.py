@@ -43,6 +43,11 @@ class VersionedTable:
         """Every batch id applied by any commit."""
         return {b for c in self._commits() for b in (c.batches or [])}
 
+    def latest_batches(self) -> set[str]:
+        """The batch ids that the newest commit names."""
+        last = self.latest()
+        return set(last.batches or []) if last else set()
+
     def committed_sizes(self) -> dict[str, int]:
         """The rows that each batch had when it was last applied."""
         return {b: n for c in self._commits() for b, n in (c.sizes or {}).items()}
