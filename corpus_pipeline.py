@@ -20,20 +20,21 @@ from cohortlens.session import fresh_work_path
 
 MIN_LANGUAGE_SCORE = 0.4
 BENCHMARK_WORDS = 10
-BROADCAST_FILES = 100_000  # some 15 MB of paths
+SEEDS = 16
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """Each row of a Parquet table as ``doc``, with its text and a number ``row``
-    of its own: that of its file and its place in the file. It is the same however
-    often and on whatever machines the table is read."""
-    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    paths = sorted(r.path for r in docs.select(file.alias("path")).distinct().collect())  # a path per file, not data
-    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
-    if len(paths) <= BROADCAST_FILES:
-        files = F.broadcast(files)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"), file.alias("path"), place.alias("place"))
-    return rows.join(files, "path").select(F.expr("shiftleft(file, 40) + place").alias("row"), "text", "doc")
+    of its own, made of a hash of its file's path and its place in the file. It is
+    the same however often and on whatever machines the table is read. No two files
+    share a hash: the first seed without a clash is taken."""
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = docs.select(path.alias("path"), place.alias("place")).groupBy("path").agg(F.max("place").alias("last"))
+    hashes = files.select("last", *[F.xxhash64("path", F.lit(seed)) for seed in range(SEEDS)]).collect()  # a row per file
+    bits = max((row.last for row in hashes), default=0).bit_length()
+    seed = next(i for i in range(SEEDS) if len({row[i + 1] >> (bits + 1) for row in hashes}) == len(hashes))
+    number = F.shiftleft(F.shiftrightunsigned(F.xxhash64(path, F.lit(seed)), bits + 1), bits) + place
+    return docs.select(number.alias("row"), "text", F.struct(*docs.columns).alias("doc"))
 
 
 def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
