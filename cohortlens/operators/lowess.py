@@ -14,8 +14,8 @@ exactly to per-x sums of the robustness weights ``R = sum(r)`` and
    residual), and writes that table to the checkpoint folder;
 2. per pass, aggregates it to one row per ``(group, x)`` and fits the line at
    every x of a group from those sums: the per-group input is the group's
-   distinct x values only, whose number is bounded by the x domain (years, or
-   grid cells for continuous x), never by the number of rows;
+   distinct x values only (years, grid cells or measurements), over which a
+   window slides, so memory grows with their number and not with its square;
 3. joins the fit back, takes the exact median of the absolute residuals per
    group with ``percentile(e, 0.5, count)`` (its memory is bounded by the
    distinct residual values, and it is partially aggregated), and derives the
@@ -28,6 +28,8 @@ For continuous x at very large n, ``grid_step`` rounds x to a grid and
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,35 +43,69 @@ ZERO_SCALE = 1e-7
 
 
 def _tricube(u: np.ndarray) -> np.ndarray:
-    return np.where(u < 1.0, (1.0 - u ** 3) ** 3, 0.0)
+    rest = np.maximum(1.0 - u * u * u, 0.0)
+    return rest * rest * rest
+
+
+def neighbourhood_radius(xs: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """Distance from every x to its k-th nearest row, for ascending ``xs``.
+
+    The k nearest rows fill a window of neighbouring x.  A window that starts
+    at ``lo`` reaches to the first x by which it holds k rows; as ``lo`` grows,
+    its left arm shrinks and its right arm grows, so bisection finds where the
+    longer of the two is shortest.
+    """
+    total = np.cumsum(counts)
+    end = np.searchsorted(total, total - counts + k)
+    reach = np.append(xs, np.inf)[np.minimum(end, len(xs))]
+    at = np.arange(len(xs))
+    low, high = np.zeros(len(xs), np.int64), at.copy()  # the first start whose right arm is the longer one
+    while (low < high).any():
+        middle = (low + high) // 2
+        longer = reach[middle] - xs >= xs - xs[middle]
+        low, high = np.where(longer, low, np.minimum(middle + 1, high)), np.where(longer, middle, high)
+    arm = lambda start: np.maximum(xs - xs[start], reach[start] - xs)
+    return np.minimum(arm(low), arm(np.maximum(low - 1, 0)))
 
 
 def local_line_fit(xs: np.ndarray, counts: np.ndarray, r_sum: np.ndarray, ry_sum: np.ndarray,
-                   k: int, previous: np.ndarray) -> np.ndarray:
-    """Fit at every distinct x of one group from its per-x sums.
+                   k: int, previous: np.ndarray, cells: int = 1 << 18) -> np.ndarray:
+    """Fit at every distinct x of one group, ascending, from its per-x sums.
 
     ``counts`` are row counts (they set the neighbourhood radius), ``r_sum``
     and ``ry_sum`` the sums of robustness weights and weighted y at each x.
     Where every weight is 0 the previous fit is kept; where the line is
     undetermined (a single x carries weight) the weighted mean is used.
+    The window slides over x in blocks of at most ``cells`` pairs of x, or one row of them.
     """
-    dist = np.abs(xs[None, :] - xs[:, None])
-    order = np.argsort(dist, axis=1, kind="stable")
-    sorted_dist = np.take_along_axis(dist, order, axis=1)
-    reach = np.cumsum(counts[order], axis=1)
-    pos = np.argmax(reach >= k, axis=1)
-    h = sorted_dist[np.arange(len(xs)), pos]
+    h = neighbourhood_radius(xs, counts, k)
+    first, last = np.searchsorted(xs, xs - h), np.searchsorted(xs, xs + h, side="right")
+    fit = np.empty(len(xs))
+    start = 0
+    while start < len(xs):
+        stop = min(len(xs), start + math.isqrt(cells))
+        while stop - start > 1 and (stop - start) * (last[stop - 1] - first[start]) > cells:
+            stop = (start + stop) // 2
+        own, near = slice(start, stop), slice(first[start], last[stop - 1])
+        fit[own] = _lines(xs[own], h[own], xs[near], r_sum[near], ry_sum[near], previous[own])
+        start = stop
+    return fit
+
+
+def _lines(at: np.ndarray, h: np.ndarray, xs: np.ndarray, r_sum: np.ndarray, ry_sum: np.ndarray,
+           previous: np.ndarray) -> np.ndarray:
+    """The weighted line through the sums at ``xs``, taken at each of ``at``."""
+    dx = xs[None, :] - at[:, None]
+    dist = np.abs(dx)
     with np.errstate(divide="ignore", invalid="ignore"):
-        u = np.where(h[:, None] > 0, dist / np.where(h[:, None] > 0, h[:, None], 1.0), 0.0)
-        w = np.where(h[:, None] > 0, _tricube(u), (dist == 0).astype(float))
-        dx = xs[None, :] - xs[:, None]
-        wr = w * r_sum[None, :]
-        wy = w * ry_sum[None, :]
+        w = np.where(h[:, None] > 0, _tricube(dist / np.where(h > 0, h, 1.0)[:, None]), (dist == 0).astype(float))
+        wr = w * r_sum
+        wy = w * ry_sum
         s0 = wr.sum(axis=1)
-        s1 = (wr * dx).sum(axis=1)
-        s2 = (wr * dx * dx).sum(axis=1)
         t0 = wy.sum(axis=1)
-        t1 = (wy * dx).sum(axis=1)
+        s1 = np.einsum("ij,ij->i", wr, dx)
+        t1 = np.einsum("ij,ij->i", wy, dx)
+        s2 = np.einsum("ij,ij,ij->i", wr, dx, dx)
         den = s0 * s2 - s1 * s1
         line = (s2 * t0 - s1 * t1) / den
         mean = t0 / s0

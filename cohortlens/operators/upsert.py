@@ -25,14 +25,10 @@ def collapse(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     return agg.select(key, *[F.col(f"_row.{c}").alias(c) for c in rest], SEEN)
 
 
-def merge(state: DataFrame | None, batch: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Merge raw batch rows into a collapsed state table (or start one)."""
-    incoming = collapse(batch, key, order_col)
-    if state is None:
-        return incoming
-    both = state.unionByName(incoming)
-    rest = [c for c in both.columns if c not in (key, SEEN)]
-    agg = both.groupBy(key).agg(
+def fold(state: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per key of collapsed rows in which a key may stand repeatedly."""
+    rest = [c for c in state.columns if c not in (key, SEEN)]
+    agg = state.groupBy(key).agg(
         F.max_by(F.struct(*rest), F.col(order_col)).alias("_row"),
         F.array_distinct(F.flatten(F.collect_list(SEEN))).alias(SEEN))
     return agg.select(key, *[F.col(f"_row.{c}").alias(c) for c in rest], SEEN)

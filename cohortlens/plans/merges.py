@@ -38,8 +38,7 @@ def apply_batches(table: VersionedTable, rows: DataFrame, batch_col: str, key: s
     if not todo:
         return None
     batch = rows.filter(F.col(batch_col).cast("string").isin(todo)).drop(batch_col)
-    return table.commit(upsert.merge(table.read(), batch, key, order_col), todo,
-                        {b: sizes.get(b, 0) for b in todo})
+    return table.upsert(batch, key, order_col, todo, {b: sizes.get(b, 0) for b in todo})
 
 
 def run_export_batches(job_runs_df: DataFrame) -> DataFrame:

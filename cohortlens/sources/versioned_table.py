@@ -3,8 +3,13 @@ safe to replay and to resume.
 
 Layout under the table folder::
 
-    data/v=000001/...      full snapshot written by commit 1
-    _commits/000001/       one JSON row: version, snapshot path, batch ids
+    data/v=000001/...      rows written by commit 1
+    _commits/000001/       one JSON row: version, folders, batch ids
+
+``commit`` replaces the whole table.  ``upsert`` writes only the changed rows,
+as a folder of their own, and a reader folds the folders by key.  A folder is
+merged into the one before it once it holds half as many rows, so a table of n
+rows has at most about log2(n) folders and a row is rewritten about as often.
 
 A commit is visible only once its commit record is complete (Spark's writer
 publishes the record's folder atomically at the end of the write).  A job
@@ -19,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version long, snapshot string, batches array<string>, sizes map<string,bigint>"
+from cohortlens.operators import upsert
+
+_COMMIT_SCHEMA = ("version long, snapshot string, batches array<string>, sizes map<string,bigint>, "
+                  "folders array<struct<path:string,rows:bigint>>, key string, order_col string")
 
 
 class VersionedTable:
@@ -53,20 +61,53 @@ class VersionedTable:
         return {b: n for c in self._commits() for b, n in (c.sizes or {}).items()}
 
     def read(self) -> DataFrame | None:
-        """The last committed snapshot, or None for an empty table."""
+        """The table as last committed, or None for an empty table."""
         last = self.latest()
         if last is None:
             return None
-        return self.spark.read.parquet(last.snapshot)
+        if not last.folders:
+            return self.spark.read.parquet(last.snapshot)
+        return self._folded([f.path for f in last.folders], last.key, last.order_col)
+
+    def _folded(self, paths: list[str], key: str, order_col: str) -> DataFrame:
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else upsert.fold(rows, key, order_col)
 
     def commit(self, snapshot: DataFrame, batches: list[str], sizes: dict[str, int] | None = None) -> int:
         """Write ``snapshot`` as the next version and record the batches it
         applied.  Returns the new version number."""
+        version, path = self._next(self.latest())
+        snapshot.write.mode("overwrite").parquet(path)
+        return self._record(version, path, batches, sizes)
+
+    def upsert(self, batch: DataFrame, key: str, order_col: str, batches: list[str],
+               sizes: dict[str, int] | None = None) -> int:
+        """Merge raw rows into the table by ``key``, the greatest ``order_col``
+        winning, and record the batches applied.  Returns the new version number."""
         last = self.latest()
+        version, path = self._next(last)
+        upsert.collapse(batch, key, order_col).write.mode("overwrite").parquet(path)
+        older = list(last.folders or [(last.snapshot, self.spark.read.parquet(last.snapshot).count())]) if last else []
+        rows = self.spark.read.parquet(path).count()
+        merged = [path]
+        while older and older[-1][1] <= 2 * rows:
+            absorbed, held = older.pop()
+            merged.append(absorbed)
+            rows += held
+        if len(merged) > 1:
+            path = f"{path}-merged"
+            self._folded(merged, key, order_col).write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path).count()
+        return self._record(version, path, batches, sizes, [*older, (path, rows)], key, order_col)
+
+    def _next(self, last) -> tuple[int, str]:
         version = (last.version if last else 0) + 1
-        path = f"{self.root}/data/v={version:06d}"
-        snapshot.write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(version, path, sorted(batches), sizes or {})], _COMMIT_SCHEMA)
+        return version, f"{self.root}/data/v={version:06d}"
+
+    def _record(self, version: int, path: str, batches: list[str], sizes: dict[str, int] | None, *upserted) -> int:
+        folders, key, order_col = upserted or (None, None, None)
+        record = self.spark.createDataFrame(
+            [(version, path, sorted(batches), sizes or {}, folders, key, order_col)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version:06d}")
         return version
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import runs as R
-from cohortlens.operators import run_samples, upsert
+from cohortlens.operators import run_samples
 from cohortlens.operators.runs import flatten_runs
 from cohortlens.plans.merges import run_history_view
 from cohortlens.sources.versioned_table import VersionedTable
@@ -47,7 +47,7 @@ def merge_batch_writer(table_root: str):
         tag = f"stream-{batch_id}"
         if tag in table.committed_batches():
             return
-        table.commit(upsert.merge(table.read(), flatten_runs(batch), "run_id", "exported_at"), [tag])
+        table.upsert(flatten_runs(batch), "run_id", "exported_at", [tag])
     return handle
 
 

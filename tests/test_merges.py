@@ -76,3 +76,19 @@ def test_rows_that_land_after_their_batch_was_merged(spark, data_root, scratch_d
     merges.apply_batches(table, rows, "batch_id", "run_id", "exported_at")
     actual = merges.run_history_view(table.read()).toPandas()
     assert_same_rows(actual, duckdb_result(folder, catalog.reference_sql()["merge_run_history"]))
+
+
+def test_a_small_merge_rewrites_no_older_rows(spark, scratch_dir):
+    import datetime as dt
+    at = F.timestamp_seconds(F.col("id") + 1_000)
+    many = spark.range(5_000).select(F.col("id").alias("key"), at.alias("at"), F.lit("old").alias("v"))
+    table = VersionedTable(spark, f"{scratch_dir}/small")
+    table.upsert(many, "key", "at", ["first"])
+    before = {f.path for f in table.latest().folders}
+    for n in range(40):
+        row = spark.createDataFrame([(n, dt.datetime(2026, 1, 1), f"new {n}")], "key long, at timestamp, v string")
+        table.upsert(row, "key", "at", [f"one-{n}"])
+        folders = table.latest().folders
+        assert before <= {f.path for f in folders} and len(folders) <= 8
+    out = {r.key: (r.v, r.n) for r in table.read().select("key", "v", F.size("_seen").alias("n")).collect()}
+    assert out == {k: (f"new {k}", 2) if k < 40 else ("old", 1) for k in range(5_000)}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from brute_lowess import brute_lowess
+from cohortlens.operators.lowess import local_line_fit, lowess
 from cohortlens.operators.trends import lowess_by_year, outliers
 from cohortlens.plans import runs, studies, trends
 
@@ -64,3 +66,26 @@ def test_profiles_and_hourly_jobs(spark, data_root, cleaned):
     hours = runs.approx_active_jobs_by_hour(spark, f"{data_root}/sf0.001").toPandas().sort_values("hour_start")
     assert hours.runs.tolist() == exact["size"].tolist()
     assert np.allclose(hours.active_jobs, exact["nunique"], rtol=0.03, atol=1)
+
+
+@pytest.mark.parametrize("frac", [0.02, 0.3, 1.0])
+def test_continuous_x_matches_row_by_row_fit(spark, frac):
+    """Measurements with repeated x, dense and empty stretches, and a far outlier."""
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=300), rng.normal(40, 0.01, size=150), [7.0] * 40, [900.0]])
+    y = np.sin(x) + rng.normal(scale=0.2, size=len(x))
+    points = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), strict=True)), "x double, y double")
+    found = {r.x: r.fitted for r in lowess(points, "x", "y", frac=frac).collect()}
+    assert found == pytest.approx(dict(zip(x.tolist(), brute_lowess(x, y, frac), strict=True)), rel=1e-6, abs=1e-6)
+
+
+def test_many_distinct_x_fit_in_bounded_memory():
+    """100,000 distinct x: a table of all pairs would take 80 GB."""
+    rng = np.random.default_rng(4)
+    xs = np.sort(rng.normal(size=100_000))
+    ones = np.ones(len(xs))
+    tracemalloc.start()
+    fit = local_line_fit(xs, ones, ones, 3 * xs + 1, 2_000, np.full(len(xs), np.nan))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(fit, 3 * xs + 1) and peak < 200 << 20
