@@ -13,7 +13,12 @@ from __future__ import annotations
 MONTH_NAMES = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 WEEKDAY_NAMES = ["SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT"]
 
-_FIELD_BOUNDS = [(0, 59), (0, 59), (0, 23), (1, 31), (1, 12), (1, 7)]
+# Bounds of second, minute, hour and month, and of the year.
+_FIELD_BOUNDS = [(0, 59), (0, 59), (0, 23), (1, 12)]
+_YEARS = (1970, 2099)
+
+DAY_RULES = ["days_of_month", "days_before_month_end", "nearest_weekday_to", "last_weekday",
+             "days_of_week", "week_of_month", "last_week_of_month"]
 
 
 def _value(token: str, names: list[str] | None, low: int) -> int:
@@ -50,39 +55,67 @@ def _field(text: str, low: int, high: int, names: list[str] | None = None) -> li
     return sorted(values)
 
 
+def _day_of_month(text: str) -> dict:
+    """A day-of-month field: plain days, ``L``, ``L-3``, ``15W`` or ``LW``."""
+    text = text.upper()
+    if text in ("*", "?"):
+        return {}
+    if text == "LW":
+        return {"last_weekday": True}
+    if text.endswith("W"):
+        return {"nearest_weekday_to": _field(text[:-1], 1, 31)[0]}
+    if text == "L" or text.startswith("L-"):
+        before = int(text[2:] or 0) if text != "L" else 0
+        if not 0 <= before <= 30:
+            raise ValueError(f"value out of range in {text!r}")
+        return {"days_before_month_end": before}
+    return {"days_of_month": _field(text, 1, 31)}
+
+
+def _day_of_week(text: str) -> dict:
+    """A day-of-week field: plain weekdays, ``MON#2`` (the second Monday) or
+    ``FRIL`` (the last Friday). A lone ``L`` is Saturday."""
+    text = text.upper()
+    if text in ("*", "?"):
+        return {}
+    if text == "L":
+        return {"days_of_week": [7]}
+    if "#" in text:
+        day, week = text.split("#")
+        return {"days_of_week": [_value(day, WEEKDAY_NAMES, 1)], "week_of_month": _field(week, 1, 5)[0]}
+    if text.endswith("L"):
+        return {"days_of_week": _field(text[:-1], 1, 7, WEEKDAY_NAMES), "last_week_of_month": True}
+    return {"days_of_week": _field(text, 1, 7, WEEKDAY_NAMES)}
+
+
 def expand_quartz(expr: str | None) -> dict | None:
-    """The schedule's allowed values, or None when the expression is empty
-    or uses a form this expansion does not cover (``W``, ``#``, ``L`` with an
-    offset, a restricted year, or both day fields restricted at once).
+    """The schedule's allowed values, or None when the expression is empty or
+    not valid. One of the two day fields must be ``*`` or ``?``.
 
-    ``days_of_month`` / ``days_of_week`` are None when that field does not
-    restrict the day; ``last_day_of_month`` is set for ``L`` in the day of
-    month.  ``times_of_day`` lists each allowed second of the day, ascending.
+    ``times_of_day`` lists each allowed second of the day, ascending. A key is
+    None where the expression does not restrict the day in that way:
+    ``years``, ``days_of_month``, ``days_before_month_end`` (0 is the last
+    day), ``nearest_weekday_to`` (a day of the month), ``last_weekday``,
+    ``days_of_week``, ``week_of_month`` and ``last_week_of_month``.
     """
-    if expr is None:
-        return None
-    fields = expr.split()
+    fields = (expr or "").split()
     if len(fields) not in (6, 7):
         return None
-    if len(fields) == 7 and fields[6] not in ("*", "?"):
-        return None
     sec, minute, hour, dom, month, dow = fields[:6]
     try:
-        seconds = _field(sec, *_FIELD_BOUNDS[0])
-        minutes = _field(minute, *_FIELD_BOUNDS[1])
-        hours = _field(hour, *_FIELD_BOUNDS[2])
-        months = _field(month, *_FIELD_BOUNDS[4], MONTH_NAMES)
-        last_day = dom.upper() == "L"
-        days_of_month = None if dom in ("*", "?") or last_day else _field(dom, *_FIELD_BOUNDS[3])
-        days_of_week = None if dow in ("*", "?") else _field(dow, *_FIELD_BOUNDS[5], WEEKDAY_NAMES)
+        seconds, minutes, hours = (_field(x, *b) for x, b in zip((sec, minute, hour), _FIELD_BOUNDS[:3], strict=True))
+        months = _field(month, *_FIELD_BOUNDS[3], MONTH_NAMES)
+        years = _field(fields[6], *_YEARS) if len(fields) == 7 and fields[6] not in ("*", "?") else None
+        day_of_month, day_of_week = _day_of_month(dom), _day_of_week(dow)
     except ValueError:
         return None
-    if (days_of_month is not None or last_day) and days_of_week is not None:
+    if day_of_month and day_of_week:
         return None
     return {
+        **dict.fromkeys(DAY_RULES),
         "times_of_day": [h * 3600 + m * 60 + s for h in hours for m in minutes for s in seconds],
         "months": months,
-        "days_of_month": days_of_month,
-        "last_day_of_month": last_day,
-        "days_of_week": days_of_week,
+        "years": years,
+        **day_of_month,
+        **day_of_week,
     }

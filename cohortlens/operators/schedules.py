@@ -16,6 +16,9 @@ task ever holds all runs of one busy job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,21 +29,28 @@ from cohortlens.functions.cron import expand_quartz
 MS_PER_DAY = 86_400_000
 SECONDS_PER_DAY = 86_400
 
+_NUMBERS = T.ArrayType(T.IntegerType())
 SCHEDULE_TYPE = T.StructType([
-    T.StructField("times_of_day", T.ArrayType(T.IntegerType())),
-    T.StructField("months", T.ArrayType(T.IntegerType())),
-    T.StructField("days_of_month", T.ArrayType(T.IntegerType())),
-    T.StructField("last_day_of_month", T.BooleanType()),
-    T.StructField("days_of_week", T.ArrayType(T.IntegerType())),
+    T.StructField("times_of_day", _NUMBERS),
+    T.StructField("months", _NUMBERS),
+    T.StructField("years", _NUMBERS),
+    T.StructField("days_of_month", _NUMBERS),
+    T.StructField("days_before_month_end", T.IntegerType()),
+    T.StructField("nearest_weekday_to", T.IntegerType()),
+    T.StructField("last_weekday", T.BooleanType()),
+    T.StructField("days_of_week", _NUMBERS),
+    T.StructField("week_of_month", T.IntegerType()),
+    T.StructField("last_week_of_month", T.BooleanType()),
 ])
-SCHEDULE_FIELDS = ["times_of_day", "months", "days_of_month", "last_day_of_month", "days_of_week"]
+SATURDAY, SUNDAY = 7, 1  # as dayofweek numbers them
 
 
 @F.pandas_udf(SCHEDULE_TYPE)
 def expand_schedule(exprs: pd.Series) -> pd.DataFrame:
-    """Quartz expression -> allowed values (all NULL when not expandable)."""
-    rows = [expand_quartz(e) or dict.fromkeys(SCHEDULE_FIELDS) for e in exprs]
-    return pd.DataFrame(rows, columns=SCHEDULE_FIELDS)
+    """Quartz expression -> allowed values (all NULL when not valid)."""
+    rows = [expand_quartz(e) or {} for e in exprs]
+    # objects, so that whole numbers beside NULLs don't turn into floats
+    return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in SCHEDULE_TYPE.names})
 
 
 def observed_period(job_runs: DataFrame) -> tuple[int, int]:
@@ -52,7 +62,7 @@ def observed_period(job_runs: DataFrame) -> tuple[int, int]:
 
 
 def scheduled_jobs(job_defs: DataFrame, first_ms: int) -> DataFrame:
-    """Jobs with an expandable schedule, their zone (UTC when unset) and
+    """Jobs with a valid schedule, their zone (UTC when unset) and
     the earliest instant their fires count from."""
     jobs = job_defs.filter(F.col("schedule_cron").isNotNull()).select(
         "job_id", "job_name", "schedule_cron",
@@ -62,6 +72,41 @@ def scheduled_jobs(job_defs: DataFrame, first_ms: int) -> DataFrame:
     return jobs.filter(F.size("spec.times_of_day") > 0)
 
 
+def unreadable_schedules(job_defs: DataFrame) -> DataFrame:
+    """Jobs whose schedule is not a valid expression, so no fire is known."""
+    jobs = job_defs.filter(F.col("schedule_cron").isNotNull())
+    return (jobs.withColumn("_spec", expand_schedule(F.col("schedule_cron")))
+            .filter(F.col("_spec.times_of_day").isNull()).select("job_id", "job_name", "schedule_cron", "timezone_id"))
+
+
+def _nearest_weekday(day: F.Column) -> F.Column:
+    """The day itself, or the Monday to Friday closest to it in its month."""
+    weekday = F.dayofweek(day)
+    return (F.when(weekday == SATURDAY, F.date_add(day, F.when(F.dayofmonth(day) == 1, 2).otherwise(-1)))
+            .when(weekday == SUNDAY, F.date_add(day, F.when(day == F.last_day(day), -2).otherwise(1)))
+            .otherwise(day))
+
+
+def fires_on(spec: F.Column, date: F.Column) -> F.Column:
+    """Whether an expanded schedule fires on a calendar day. A rule for a day
+    that a month lacks, such as the 31st in April, skips that month."""
+    day, month_end = F.dayofmonth(date), F.last_day(date)
+    wanted = F.date_add(F.trunc(date, "month"), spec["nearest_weekday_to"] - 1)
+    rules = [
+        F.array_contains(spec["months"], F.month(date)),
+        F.array_contains(spec["years"], F.year(date)),
+        F.array_contains(spec["days_of_month"], day),
+        date == F.date_sub(month_end, spec["days_before_month_end"]),
+        (wanted <= month_end) & (date == _nearest_weekday(wanted)),
+        F.when(spec["last_weekday"], date == _nearest_weekday(month_end)),
+        F.array_contains(spec["days_of_week"], F.dayofweek(date)),
+        F.ceil(day / 7) == spec["week_of_month"],
+        F.when(spec["last_week_of_month"], F.date_add(date, 7) > month_end),
+    ]
+    # a rule that the schedule does not set is NULL
+    return reduce(and_, (F.coalesce(rule, F.lit(True)) for rule in rules))
+
+
 def _wall_to_instant_ms(wall_seconds, tz) -> F.Column:
     """Local wall-clock seconds in zone ``tz`` -> epoch ms of that instant."""
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), tz))
@@ -75,12 +120,7 @@ def schedule_days(jobs: DataFrame, first_ms: int, last_ms: int) -> DataFrame:
         "job_id", "timezone_id", "from_ms", "spec",
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("unix_day"))
     date = F.date_from_unix_date("unix_day")
-    spec = F.col("spec")
-    dom_ok = (F.when(spec["last_day_of_month"], date == F.last_day(date))
-              .when(spec["days_of_month"].isNull(), F.lit(True))
-              .otherwise(F.array_contains(spec["days_of_month"], F.dayofmonth(date))))
-    dow_ok = F.coalesce(F.array_contains(spec["days_of_week"], F.dayofweek(date)), F.lit(True))
-    fires = F.array_contains(spec["months"], F.month(date)) & dom_ok & dow_ok
+    fires = fires_on(F.col("spec"), date)
     earlier = (Window.partitionBy("job_id").orderBy("unix_day")
                .rowsBetween(Window.unboundedPreceding, -1))
     return days.select(
@@ -125,7 +165,8 @@ def missed_schedule_runs(job_runs: DataFrame, job_defs: DataFrame, first_ms: int
     """Fire times between a job's creation (or the period's start) and the
     period's end for which no scheduled (PERIODIC) run started before the
     job's next fire.  Manual, retry and file-arrival runs do not serve a
-    fire.  Wall-clock times skipped by a daylight-saving change fire at the
+    fire.  A job whose schedule is not valid has one row without a time.
+    Wall-clock times skipped by a daylight-saving change fire at the
     shifted instant; repeated ones fire once."""
     jobs = scheduled_jobs(job_defs, first_ms)
     days = schedule_days(jobs, first_ms, last_ms)
@@ -134,7 +175,8 @@ def missed_schedule_runs(job_runs: DataFrame, job_defs: DataFrame, first_ms: int
     served = served_fires(runs, jobs, days)
     missed = fire_times(days, last_ms).join(served, ["job_id", "fire_ms"], "left_anti")
     named = missed.join(jobs.select("job_id", "job_name", "schedule_cron", "timezone_id"), "job_id")
-    return named.select(
+    unknown = unreadable_schedules(job_defs).withColumn("fire_ms", F.lit(None).cast("long"))
+    return named.unionByName(unknown).select(
         "job_id", "job_name", "schedule_cron", "timezone_id",
         F.col("fire_ms").alias("scheduled_time"),
         F.timestamp_millis("fire_ms").alias("scheduled_at"))

@@ -19,6 +19,7 @@ import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,8 +31,8 @@ FORMAT_NAME = "opendata"
 
 # Request layout of the service: records in row-id order, the row id and
 # version time selected alongside the fields, and a count query.
-PAGE_URL = "{url}?$select=:id,:updated_at,*&$order=:id&$limit={limit}&$offset={offset}"
-COUNT_URL = "{url}?$select=count(*)"
+PAGE_URL = "{url}?$select={select}{where}&$order=:id&$limit={limit}&$offset={offset}"
+COUNT_URL = "{url}?$select=count(*){where}"
 
 # System fields the service adds to each record, and the columns they land in.
 SYSTEM_FIELDS = {":id": "record_id", ":updated_at": "updated_at"}
@@ -88,27 +89,39 @@ class OpenDataReader(DataSourceReader):
         self.token = options.get("app_token")
         self.attempts = int(options.get("attempts", "5"))
         self.timeout_s = float(options.get("timeout_s", "60"))
+        self.limit = int(options["limit"]) if "limit" in options else None
         self.columns = [f.name for f in schema.fields]
+        self.where = options.get("where")
 
     def _format(self, template: str, **kw) -> str:
-        return template.format(url=self.url, **kw)
+        names = {column: field for field, column in SYSTEM_FIELDS.items()}
+        everything = self.columns == study_text_schema().names
+        fields = [*names.values(), "*"] if everything else [names.get(c, c) for c in self.columns]
+        where = "&$where=" + quote(self.where) if self.where else ""
+        return template.format(url=self.url, select=",".join(fields), where=where, **kw)
 
     def partitions(self):
         body = _fetch(self._format(self.count_url), self.token, self.attempts, self.timeout_s)
         total = int(next(iter(body[0].values()))) if body else 0
-        return [Page(offset, self.page_size) for offset in range(0, total, self.page_size)]
-
-    def read(self, partition: Page):
+        if self.limit is None:
+            return [Page(offset, self.page_size) for offset in range(0, total, self.page_size)]
+        total = min(total, self.limit)
+        return [Page(offset, min(self.page_size, total - offset)) for offset in range(0, total, self.page_size)]
+
+    def read(self, partition: Page | None):
+        if partition is None:  # a dataset without rows
+            return
         url = self._format(self.page_url, limit=partition.limit, offset=partition.offset)
         records = _fetch(url, self.token, self.attempts, self.timeout_s)
-        for record in records:
+        for record in records[:partition.limit]:
             row = {SYSTEM_FIELDS.get(k, k): v for k, v in record.items()}
             yield tuple(_text(row.get(c)) for c in self.columns)
 
 
 class OpenDataSource(DataSource):
     """``spark.read.format("opendata")``: options ``url`` (dataset
-    endpoint), ``page_size``, ``app_token``, and ``page_url`` /
+    endpoint), ``page_size``, ``app_token``, ``where`` (a condition in the
+    service's query language), ``limit`` (rows in all), and ``page_url`` /
     ``count_url`` templates for services that lay requests out otherwise."""
 
     @classmethod
@@ -129,12 +142,20 @@ def study_text_schema() -> T.StructType:
 
 
 def read_open_data(spark: SparkSession, url: str, page_size: int = 1000,
-                   schema: T.StructType | None = None, **options: str) -> DataFrame:
-    """Every page of the dataset at ``url`` as a DataFrame of text fields."""
+                   schema: T.StructType | None = None, columns: list[str] | None = None,
+                   where: str | None = None, limit: int | None = None, **options: str) -> DataFrame:
+    """The dataset at ``url`` as a DataFrame of text fields.
+
+    ``columns``, ``where`` and ``limit`` are part of the requests, so the
+    service sends nothing else. A limit takes the first rows by row id.
+    """
+    if columns is not None:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    options |= {k: v for k, v in {"where": where, "limit": limit}.items() if v is not None}
     spark.dataSource.register(OpenDataSource)
     reader = spark.read.format(FORMAT_NAME).option("url", url).option("page_size", str(page_size))
     for key, value in options.items():
-        reader = reader.option(key, value)
+        reader = reader.option(key, str(value))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load()

@@ -13,6 +13,7 @@ import datetime as dt
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.functions.cron import expand_quartz
 from cohortlens.operators import schedules
@@ -25,8 +26,8 @@ def _ms(text: str) -> int:
 
 
 # Made-up job definitions for the test: five-minute, weekday-morning,
-# hourly with no zone, last-day-of-month, no schedule, and a form the
-# expansion does not cover.
+# hourly with no zone, last-day-of-month, no schedule, and one that does not
+# fire in the period.
 JOBS = [
     (1, "five_min", "0 */5 * * * ?", "UTC", _ms("2026-01-29T00:00:00")),
     (2, "weekday_morning", "0 15 6 ? * MON-FRI", "Europe/Berlin", 0),
@@ -123,7 +124,52 @@ def test_expand_quartz(expr, expected):
         assert (len(got) if isinstance(value, int) else got) == value
 
 
-@pytest.mark.parametrize("expr", [None, "", "0 0 12 ? * MON#2", "0 0 12 15W * ?", "0 0 12 * * ? 2027",
+@pytest.mark.parametrize("expr", [None, "", "0 0 12 ? * MON#6", "0 0 12 32W * ?", "0 0 12 L-40 * ?", "0 0 12 * * ? soon",
                                   "0 0 12 1 * MON", "0 61 * * * ?", "* * *"])
 def test_expand_quartz_rejects(expr):
     assert expand_quartz(expr) is None
+
+
+def _weekday_near(day: dt.date) -> dt.date:
+    near = [day + dt.timedelta(days=n) for n in (0, -1, 1, -2, 2)]
+    return next(d for d in near if d.month == day.month and d.weekday() < 5)
+
+
+def _month_end(day: dt.date) -> dt.date:
+    return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+
+
+DAY_FORMS = {
+    "0 0 12 ? * MON#2": lambda d: d.weekday() == 0 and 8 <= d.day <= 14,
+    "0 0 12 ? * 6#5": lambda d: d.weekday() == 4 and d.day >= 29,
+    "0 0 12 ? * FRIL": lambda d: d.weekday() == 4 and (d + dt.timedelta(days=7)).month != d.month,
+    "0 0 12 ? * L": lambda d: d.weekday() == 5,
+    "0 0 12 L * ?": lambda d: d == _month_end(d),
+    "0 0 12 L-3 * ?": lambda d: d == _month_end(d) - dt.timedelta(days=3),
+    "0 0 12 LW * ?": lambda d: d == _weekday_near(_month_end(d)),
+    "0 0 12 1W * ?": lambda d: d == _weekday_near(d.replace(day=1)),
+    "0 0 12 15W * ?": lambda d: d == _weekday_near(d.replace(day=15)),
+    "0 0 12 31W * ?": lambda d: _month_end(d).day == 31 and d == _weekday_near(_month_end(d)),
+    "0 0 12 1 * ? 2027": lambda d: d.day == 1 and d.year == 2027,
+    "0 0 12 1 6 ? 2026-2028/2": lambda d: (d.day, d.month) == (1, 6) and d.year in (2026, 2028),
+}
+
+
+def test_day_forms_match_the_calendar(spark):
+    """Every form over three years of days, against a predicate in plain Python."""
+    forms = spark.createDataFrame([(x,) for x in DAY_FORMS], "expr string")
+    first, days = dt.date(2026, 1, 1), 3 * 365
+    date = F.date_add(F.lit(first), F.col("n"))
+    table = (forms.select("expr", schedules.expand_schedule("expr").alias("spec"), F.explode(F.sequence(F.lit(0), F.lit(days))).alias("n"))
+             .select("expr", date.alias("day"), schedules.fires_on(F.col("spec"), date).alias("fires")))
+    found = {(r.expr, r.day) for r in table.filter("fires").collect()}
+    calendar = [first + dt.timedelta(days=n) for n in range(days + 1)]
+    assert found == {(x, d) for x, holds in DAY_FORMS.items() for d in calendar if holds(d)}
+
+
+def test_invalid_schedules_are_reported(spark):
+    runs = spark.createDataFrame([(1, 1, 1_000, "PERIODIC")], "run_id long, job_id long, start_time long, trigger string")
+    jobs = spark.createDataFrame([(1, "broken", "every noon", None, 0), (2, "manual", None, None, 0)],
+                                 "job_id long, job_name string, schedule_cron string, timezone_id string, created_time long")
+    found = schedules.missed_schedule_runs(runs, jobs, 0, 2_000).collect()
+    assert [(r.job_id, r.scheduled_time) for r in found] == [(1, None)]
