@@ -60,8 +60,23 @@ def _headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _bare_digest(digest: str | None) -> str | None:
+    """A SHA-1 in lower-case hexadecimal, whether written so or in base 32;
+    any other digest as it stands."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() == "sha1" and re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return value.lower()
+    if kind.lower() == "sha1" and re.fullmatch("[A-Za-z2-7]{32}", value):
+        return base64.b32decode(value.upper()).hex()
+    return digest
+
+
 def read_records(file: pa.NativeFile, wanted: dict[str, set], payloads: bool) -> Iterator[tuple]:
-    """Records of one archive whose fields have a wanted value, in file order."""
+    """Records of one archive whose fields have a wanted value, in file order.
+
+    The payload of an HTTP record is what follows its HTTP headers, that of any
+    other record its whole block.
+    """
     size, at = file.size(), 0
     while at < size:
         file.seek(at)
@@ -88,17 +103,19 @@ def read_records(file: pa.NativeFile, wanted: dict[str, set], payloads: bool) ->
         row = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
         for name in ("record_id", "refers_to"):
             row[name] = row[name] and row[name].strip("<>")
-        if (digest := row["payload_digest"] or "").startswith("sha1:"):
-            row["payload_digest"] = base64.b32decode(digest[5:]).hex()
+        row["payload_digest"] = _bare_digest(row["payload_digest"])
         keep = all(row[name] in values for name, values in wanted.items())
         parts = [rest]
         if keep:
-            while b"\r\n\r\n" not in (rest := b"".join(parts)) and not unpacker.eof:
-                parts.append(more())
-            http, _, payload = rest.partition(b"\r\n\r\n")
-            full = _headers(http).get("content-length")
-            held = max(0, int(fields.get("content-length", 0)) - len(http) - 4)
-            parts = [payload]
+            held, full = int(fields.get("content-length", 0)), None
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                while b"\r\n\r\n" not in (rest := b"".join(parts)) and not unpacker.eof:
+                    parts.append(more())
+                http, _, payload = rest.partition(b"\r\n\r\n")
+                held = max(0, held - len(http) - 4)
+                parts = [payload]
+                if row["record_type"] == "revisit":  # it lacks the payload that its headers describe
+                    full = _headers(http).get("content-length")
         while not unpacker.eof and (length is None or keep and payloads):
             parts.append(more())
         if keep:

@@ -45,6 +45,7 @@ OTHER_TERMS = ["All rights reserved.", "This work is licensed under the terms of
                "Use of this work is subject to the terms of service.", "Released under the old name of the work."]
 UNKNOWN = "unknown"
 _SIZES = (1, 2, 3)
+_NEAR = 12  # words between known runs of one notice, and around them
 
 
 def _words(texts: pa.Array) -> W.Words:
@@ -104,50 +105,75 @@ class NoticeModel:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
-    def found(self, texts: pa.Array, least_probability: float, least_overlap: float):
-        """Paragraphs with a confirmed notice: text, line number, family, probability and overlap."""
+    def _columns(self, hashes: np.ndarray, n: int) -> np.ndarray:
+        """The feature of each run of ``n`` words, or -1 for runs no notice has."""
+        grams = W.sequence_hashes(hashes, n) + np.uint64(n)
+        at = np.flatnonzero(self.flags.take((grams >> np.uint64(44)).astype(np.int64)))
+        column = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+        found = np.full(len(grams), -1)
+        found[at] = np.where(self.grams[column] == grams[at], column, -1)
+        return found
+
+    def found(self, texts: pa.Array, least_probability: float, least_overlap: float) -> list[tuple]:
+        """Confirmed notices in order: text, line number, family, probability and overlap.
+
+        Known runs of three words that stand close together in a paragraph are
+        judged with the words around them. The words of a confirmed notice are
+        then taken out and the rest is judged again, until nothing is found.
+        """
         data, offsets = W.utf8(texts)
         text = W.split_words(data, offsets, W.LETTERS_AND_DIGITS, W.LOWER)
         breaks = np.flatnonzero(data == 0x0A)
         owner = np.repeat(np.arange(len(texts)), np.diff(text.first))
         line = np.searchsorted(breaks, text.starts)
-        paragraph = np.cumsum(np.r_[False, (np.diff(line) > 0) | (np.diff(owner) > 0)]) if len(line) else line
-        rows, columns = [], []
-        likely = None
-        for n in reversed(_SIZES):  # a notice has several known runs of three words; other paragraphs are done with then
-            hashes = W.sequence_hashes(text.hashes, n) + np.uint64(n)
-            if likely is None:
-                at = np.flatnonzero(self.flags.take((hashes >> np.uint64(44)).astype(np.int64)))
-            else:
-                at = np.flatnonzero(likely[paragraph[:len(hashes)]])
-            at = at[paragraph[at] == paragraph[at + n - 1]]
-            column = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
-            hit = self.grams[column] == hashes[at]
-            rows.append(paragraph[at[hit]])
-            columns.append(column[hit])
-            if likely is None:
-                likely = np.zeros(paragraph[-1] + 1 if len(paragraph) else 0, dtype=bool)
-                likely[rows[0]] = True
-        rows, columns = np.concatenate(rows), np.concatenate(columns)
-        chosen, rows = np.unique(rows, return_inverse=True)
-        features = np.zeros((len(chosen), len(self.grams)), np.float32)
-        features[rows, columns] = 1
-        p = self.probabilities(features)
-        family = p.argmax(axis=1)
-        overlap = features @ self.notices.T / self.notices.sum(axis=1)
-        overlap = np.where(self.of_family == family[:, None], overlap, 0).max(axis=1, initial=0)
-        sure = (family < len(NOTICES)) & (p.max(axis=1) >= least_probability) & (overlap >= least_overlap)
-        first = np.searchsorted(paragraph, chosen[sure])
-        own = owner[first]
-        return own, line[first] - np.searchsorted(breaks, offsets[own]), family[sure], p.max(axis=1)[sure], overlap[sure]
+        paragraph = np.cumsum(np.r_[False, (np.diff(line) > 1) | (np.diff(owner) > 0)]) if len(line) else line
+        words, notices = text.hashes.copy(), {}
+        runs = self._columns(words, 3)
+        at = np.flatnonzero(runs >= 0)
+        at = at[paragraph[at] == paragraph[at + 2]]
+        while len(at):
+            new = np.r_[True, (np.diff(at) > _NEAR) | (np.diff(paragraph[at]) > 0)]
+            stretch, heads = np.cumsum(new) - 1, np.flatnonzero(new)
+            own = paragraph[at[heads]]
+            start = np.maximum(at[heads] - _NEAR, np.searchsorted(paragraph, own))
+            stop = np.minimum(at[np.r_[heads[1:], len(at)] - 1] + 3 + _NEAR, np.searchsorted(paragraph, own, side="right"))
+            sizes = stop - start
+            of = np.repeat(np.arange(len(heads)), sizes)
+            near = words[np.arange(len(of)) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)]
+            features = np.zeros((len(heads), len(self.grams)), np.float32)
+            for n in _SIZES:
+                column = self._columns(near, n)
+                hit = np.flatnonzero(column >= 0)
+                hit = hit[of[hit] == of[hit + n - 1]]
+                features[of[hit], column[hit]] = 1
+            p = self.probabilities(features)
+            family = p.argmax(axis=1)
+            overlap = np.where(self.of_family == family[:, None], features @ self.notices.T / self.notices.sum(axis=1), -1)
+            best = overlap.argmax(axis=1)
+            sure = (family < len(NOTICES)) & (p.max(axis=1) >= least_probability) & (overlap.max(axis=1) >= least_overlap)
+            taken = sure[stretch] & (self.notices[best[stretch], runs[at]] > 0)
+            which, first = np.unique(stretch[taken], return_index=True)
+            for i, word in zip(which.tolist(), at[taken][first].tolist(), strict=True):
+                row = int(owner[word])
+                notice = (row, int(line[word] - np.searchsorted(breaks, offsets[row])), int(family[i]), float(p[i].max()),
+                          float(overlap[i].max()))
+                key = (int(own[i]), notice[2])
+                notices[key] = min(notices.get(key, (word, notice)), (word, notice))
+            used = np.zeros(len(words), dtype=bool)
+            for n in range(3):
+                used[at[taken] + n] = True
+            words[used] = 0
+            at = at[np.isin(stretch, which) & ~(used[at] | used[at + 1] | used[at + 2])]
+        return [notice for _, notice in sorted(notices.values())]
 
 
 def licence_notices(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", least_probability: float = 0.5,
                     least_overlap: float = 0.7) -> DataFrame:
     """Per row: its id and ``notices``, one entry (line, family, probability,
-    overlap) for each paragraph with a licence notice, in order.
+    overlap) for each licence family that a paragraph has a notice of, in order.
 
-    A paragraph is a line. ``overlap`` is the share of the best notice's n-grams
+    A paragraph ends at a line without words; ``line`` is where the notice
+    starts, counted from 0. ``overlap`` is the share of the best notice's n-grams
     that it holds. A text without a notice, or a null one, has an empty list.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
@@ -158,8 +184,7 @@ def licence_notices(documents: DataFrame, *, id_column: str = "doc_id", text: st
         model = shared.value
         for batch in W.slices(batches):
             notices: list[list] = [[] for _ in range(batch.num_rows)]
-            for row, line, family, p, overlap in zip(
-                    *(x.tolist() for x in model.found(batch.column("text"), least_probability, least_overlap)), strict=True):
+            for row, line, family, p, overlap in model.found(batch.column("text"), least_probability, least_overlap):
                 notices[row].append({"line": line, "family": model.families[family], "probability": p, "overlap": overlap})
             yield pa.record_batch({"id": batch.column("id"), "notices": pa.array(notices, kind)})
 

@@ -62,9 +62,31 @@ def test_licences(spark):
                2003: ("x\n\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
                2004: ("LICENSED UNDER CC BY-NC 4.0\nReleased under the MIT License", ["CC-BY-NC-4.0", "MIT"]),
                2005: ("This work is licensed under the terms of our own agreement.", []),
-               2006: ("Licensed under\nthe Apache\nLicense", [])}
+               2006: ("Licensed under\nthe Apache\nLicense", []),
+               2007: ("# This work is licensed under the GNU\n# General Public License,\n#   version 3.\n#\n# code", ["GPL-3.0"]),
+               2008: ("Released under the MIT License. Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+               2009: ("Licensed under CC BY 4.0 and, for the code, released under the MIT License.", ["CC-BY-4.0", "MIT"]),
+               2010: ("This work is licensed\n\nunder the GNU General\n\nPublic License, version 3.", []),
+               2011: (None, []), 2012: ("", []),
+               2013: ("Released under the MIT License.\n\nother words\n\nReleased under the MIT License.", ["MIT", "MIT"]),
+               2014: ("word " * 50_000 + "Licensed under the Apache License, Version 2.0." + " word" * 50_000, ["Apache-2.0"])}
     table = documents_frame(spark, rows + [(i, x) for i, (x, _) in notices.items()])
     found = {r.doc_id: r.notices for r in licences.licence_notices(table).collect()}
     assert {i: [x.family for x in found[i]] for i in notices} == {i: x for i, (_, x) in notices.items()}
     assert [x.line for x in found[2001]] == [1] and [x.line for x in found[2003]] == [2]
     assert not any(found[i] for i, _ in rows)
+
+
+def test_published_licence_header(spark):
+    """A header as many source files have it, wrapped over comment lines."""
+    header = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version. */"""
+    table = spark.createDataFrame([(2, header.format(2)), (3, header.format(3))], "doc_id long, text string")
+    found = {r.doc_id: [x.family for x in r.notices] for r in licences.licence_notices(table).collect()}
+    assert found == {2: ["GPL-2.0"], 3: ["GPL-3.0"]}
+
+
+def test_licences_of_an_empty_table(spark):
+    assert licences.licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0

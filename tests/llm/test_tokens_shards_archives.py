@@ -125,3 +125,23 @@ def test_archive_without_lengths(spark, scratch_dir):
         file.write(gzip.compress(data) * 3)
     found = archives.read_archive(spark, scratch_dir).collect()
     assert [bytes(r.payload) for r in found] == [row["payload"]] * 3
+
+
+def test_archive_of_other_records(spark, scratch_dir):
+    """Made-up records as crawlers write them: only some hold HTTP messages."""
+    digest = hashlib.sha1(b"a").hexdigest()
+    records = [("warcinfo", "application/warc-fields", "software: x\r\n\r\nformat: y", None, None),
+               ("resource", "text/plain", "first\r\n\r\nsecond part", f"sha1:{digest.upper()}", digest),
+               ("conversion", "text/plain", "plain é text", "md5:00ff", "md5:00ff"),
+               ("request", "application/http; msgtype=request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n", "sha1:odd", "sha1:odd"),
+               ("response", "application/http; msgtype=response", "HTTP/1.1 200 OK\r\nContent-Length: 900\r\n\r\nbody", None, None),
+               ("metadata", None, "", None, None)]
+    with open(f"{scratch_dir}/a.warc.gz", "wb") as file:
+        for kind, content, block, written, _ in records:
+            fields = {"WARC-Type": kind, "Content-Type": content, "WARC-Payload-Digest": written, "Content-Length": len(block.encode())}
+            head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
+            file.write(gzip.compress(f"WARC/1.0\r\n{head}\r\n{block}\r\n\r\n".encode()))
+    found = archives.read_archive(spark, scratch_dir).collect()
+    payloads = [block.partition("\r\n\r\n")[2] if "http" in (content or "") else block for _, content, block, _, _ in records]
+    assert [(r.record_type, r.payload_digest, r.payload_bytes, bytes(r.payload).decode()) for r in found] == [
+        (kind, digest, len(own.encode()), own) for (kind, _, _, _, digest), own in zip(records, payloads, strict=True)]
