@@ -229,21 +229,25 @@ def alert_states(episodes: DataFrame, hold_s: int = HOLD_S) -> DataFrame:
     return episodes.select("job_id", F.col("scraped_at").alias("ts"), "active_at", state.alias("alert_state"))
 
 
-def exporter_alerts(episodes: DataFrame, hold_s: int = HOLD_S) -> DataFrame:
-    """One alert per episode that holds for ``hold_s``: its exporter, first
-    scrape, the first scrape at least ``hold_s`` later (firing time) and the last."""
+def episode_spans(episodes: DataFrame, hold_s: int = HOLD_S) -> DataFrame:
+    """One row per episode: its exporter and job, first and last scrape, and the
+    first scrape at least ``hold_s`` after the first one (NULL while there is none)."""
     elapsed = F.unix_micros("scraped_at") - F.unix_micros("active_at")
     firing = elapsed >= F.lit(hold_s * 1_000_000)
-    agg = (episodes.groupBy("instance", "job_id", "active_at")
-           .agg(F.min(F.when(firing, F.col("scraped_at"))).alias("fired_at"),
-                F.max("scraped_at").alias("last_seen_at")))
-    return (agg.filter(F.col("fired_at").isNotNull())
+    return (episodes.groupBy("instance", "job_id", "active_at")
+            .agg(F.min(F.when(firing, F.col("scraped_at"))).alias("fired_at"),
+                 F.max("scraped_at").alias("last_seen_at")))
+
+
+def exporter_alerts(spans: DataFrame) -> DataFrame:
+    """One alert per episode that held long enough to fire, with its texts."""
+    return (spans.filter(F.col("fired_at").isNotNull())
             .select("instance", "job_id", "active_at", "fired_at", "last_seen_at", *alert_text(F.col("job_id"))))
 
 
 def sustained_failure_alerts(episodes: DataFrame, hold_s: int = HOLD_S) -> DataFrame:
     """The alerts of all exporters' jobs."""
-    return exporter_alerts(episodes, hold_s).drop("instance")
+    return exporter_alerts(episode_spans(episodes, hold_s)).drop("instance")
 
 
 def job_alert_summary(alerts: DataFrame) -> DataFrame:

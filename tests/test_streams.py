@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cohortlens.functions import runs as R
+from cohortlens.operators import listings as ops
 from cohortlens.plans import listings, merges, runs
 from cohortlens.sources.streams import landing_stream
 from cohortlens.streaming import listings as listing_streams
@@ -102,13 +103,45 @@ def test_late_polls_correct_emitted_alerts(spark):
     sizes = []
     for batch, alerts in enumerate(rounds):
         fired = spark.createDataFrame(alerts, columns)
-        changes = listing_streams.alert_changes(fired, listing_streams.standing_alerts(emitted)).collect()
+        changes = listing_streams.changes(fired, listing_streams.standing_alerts(emitted), "fired_at").collect()
         sizes.append(len(changes))
         emitted = spark.createDataFrame([*emitted.collect(), *[(*row, batch) for row in changes]], listing_streams.ALERT_SCHEMA)
         assert sorted(listing_streams.standing_alerts(emitted).select(*fired.columns).collect()) == sorted(fired.collect())
     assert sizes == [3, 2, 1, 3]
 
 
+def test_stretches_join_the_episodes_that_reach_into_them(spark):
+    """Made-up times: a scrape beside two overlapping episodes, and one far from any."""
+    at = lambda minute: dt.datetime(2026, 1, 5, 8, minute)
+    scrapes = spark.createDataFrame([("a", at(20)), ("a", at(50)), ("b", at(20))], "instance string, scraped_at timestamp")
+    episodes = spark.createDataFrame(
+        [("a", at(1), at(2)), ("a", at(5), at(12)), ("a", at(10), at(20)), ("a", at(30), at(40)), ("c", at(19), at(21))],
+        "instance string, active_at timestamp, last_seen_at timestamp")
+    found = listing_streams.touched_stretches(scrapes, episodes, gap_s=60).collect()
+    assert sorted(map(tuple, found)) == [("a", at(5), at(21)), ("a", at(49), at(51)), ("b", at(19), at(21))]
+
+
+def test_late_poll_rederives_only_its_stretch(spark, scratch_dir):
+    """Made-up polls: a job fails for ten minutes on each of three days; then one
+    late poll without a failure lands in the middle of the second day's episode."""
+    failed = '{"runs": [{"run_id": 1, "state": {"result_state": "FAILED"}}]}'
+    start = dt.datetime(2026, 1, 5, 8, 0)
+    times = [start + dt.timedelta(days=day, seconds=30 * i) for day in range(3) for i in range(21)]
+    late = start + dt.timedelta(days=1, seconds=130)
+    columns = ("poll_id long, scrape_id long, instance string, job_key string, scraped_at timestamp, "
+               "received_at timestamp, status_code int, body string")
+    poll = lambda i, t, body: (i, i, "host", "7", t, t, 200, body)
+    batches = [[poll(i, t, failed) for i, t in enumerate(times)], [poll(99, late, '{"runs": []}')], [poll(99, late, '{"runs": []}')]]
+    handle = listing_streams.alert_batch_writer(scratch_dir)
+    for batch, rows in enumerate(batches):
+        handle(ops.classify_polls(spark.createDataFrame(rows, columns)), batch)
+    standing = listing_streams.failure_alert_view(spark, scratch_dir).orderBy("active_at").collect()
+    firsts = [start, late + dt.timedelta(seconds=20), start + dt.timedelta(days=2)]
+    assert [row.active_at for row in standing] == firsts
+    told = listing_streams.emitted_alerts(spark, scratch_dir).groupBy("batch").count().collect()
+    assert {row.batch: row["count"] for row in told} == {0: 3, 1: 2}
+
+
 def test_run_table_stream_matches_batch_merge(spark, data_root, scratch_dir):
     d = f"{data_root}/sf0.001"
     out = f"{scratch_dir}/out"
