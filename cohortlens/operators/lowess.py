@@ -23,7 +23,8 @@ exactly to per-x sums of the robustness weights ``R = sum(r)`` and
 
 Each pass's fit is checkpointed so the plan does not grow with the passes.
 For continuous x at very large n, ``grid_step`` rounds x to a grid and
-``approximate=True`` uses ``percentile_approx`` for the median.
+``approximate=True`` takes the median of residuals rounded to about four digits,
+of which there are few different ones.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def lowess(points: DataFrame, x: str, y: str, group: list[str] | None = None,
            frac: float = 0.3, robust_passes: int = 3, grid_step: float | None = None,
-           approximate: bool = False, accuracy: int = 10000, weight: str | None = None) -> DataFrame:
+           approximate: bool = False, weight: str | None = None) -> DataFrame:
     """Robust LOWESS of ``y`` on ``x``, separately per ``group``.
 
     Returns one row per group and distinct x: the group columns, ``x``
@@ -200,10 +201,8 @@ def lowess(points: DataFrame, x: str, y: str, group: list[str] | None = None,
     for _ in range(robust_passes):
         resid = (base.join(fit, gnames + ["x"])
                  .withColumn("e", F.abs(F.col("y") - F.col("fit"))))
-        if approximate:
-            med = F.percentile_approx("e", 0.5, accuracy)
-        else:
-            med = F.percentile("e", F.lit(0.5), F.col("cnt"))
+        e = F.coalesce(F.exp(F.round(F.log("e"), 4)), F.lit(0.0)) if approximate else F.col("e")
+        med = F.percentile(e, F.lit(0.5), F.col("cnt"))
         # A median residual below 1e-7 of the mean |y| is rounding noise of an
         # exact fit and counts as zero, which stops the robustness passes.
         scale = (resid.groupBy(*gnames).agg(med.cast("double").alias("s_raw"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators import duration_shifts as shifts
 from cohortlens.operators import run_samples, schedules
 from cohortlens.operators import runs as ops
 from cohortlens.operators.profile import profile_columns
@@ -137,3 +138,8 @@ def missed_schedule_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = job_runs(spark, data_dir).select("job_id", "start_time", "trigger")
     first_ms, last_ms = schedules.observed_period(runs)
     return schedules.missed_schedule_runs(runs, job_defs(spark, data_dir), first_ms, last_ms)
+
+
+def duration_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, when its run times shifted most and how sure that is."""
+    return shifts.duration_shifts(_runs(spark, data_dir, ["job_id", "start_time", "end_time", "result_state"]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas
 from cohortlens.operators import studies as ops
 from cohortlens.operators import study_reports
+from cohortlens.operators.countries import standard_countries
 from cohortlens.operators.profile import profile_columns
 from cohortlens.session import output_path
 from cohortlens.sources import csv_files
@@ -132,3 +133,8 @@ def study_revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def studies_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned studies per named area and country."""
     return study_reports.studies_by_area(cleaned_studies(spark, data_dir))
+
+
+def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One standard name for every country spelling in the cleaned studies."""
+    return standard_countries(cleaned_studies(spark, data_dir))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import trends
+from cohortlens.operators.adjusted_rise import adjusted_rise
 from cohortlens.operators.lowess import lowess
+from cohortlens.operators.studies import typed
 from cohortlens.plans.studies import cleaned_studies, current_study_versions, read_clean_export, refresh_clean_export
 from cohortlens.session import output_path
 
@@ -106,3 +108,16 @@ def prevalence_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def prevalence_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Studies and their median prevalence per whole age they cover."""
     return trends.prevalence_by_age(current_study_versions(spark, data_dir))
+
+
+def sample_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether small studies report more: the robust trend over sample sizes."""
+    return trends.lowess_by_sample_size(cleaned_studies(spark, data_dir))
+
+
+def adjusted_prevalence_rise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast reported prevalence rises per year, before and after differences in
+    criteria, case finding and country are taken out."""
+    current = current_study_versions(spark, data_dir).withColumnsRenamed(
+        {"case_criterion": "criterion", "case_identification_method": "method"})
+    return adjusted_rise(typed(current, "criterion", "method"))
