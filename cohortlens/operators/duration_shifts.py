@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import runs as R
-from cohortlens.operators.medians import exact_medians, value_counts
+from cohortlens.operators.medians import median_seconds, middle_values, value_counts
 from cohortlens.operators.prefix import running_sums
 
 
@@ -34,8 +34,8 @@ def duration_shifts(runs: DataFrame, min_runs: int = 20) -> DataFrame:
     peaks = (series.groupBy("job_id", "runs").agg(F.max(height).alias("k"), F.min_by("t", F.struct(-height, F.col("t"))).alias("peak"))
              .filter("k > 0"))
     sides = series.join(peaks, ["job_id", "runs"]).withColumn("after", F.col("t") > F.col("peak")).checkpoint()
-    medians = exact_medians(sides.select("job_id", "after", "d"), ["job_id", "after"], "d")
-    side = lambda after: F.max(F.when(F.col("after") == after, F.col("median") / 1000))
+    medians = middle_values(sides.select("job_id", "after", "d"), ["job_id", "after"], "d")
+    side = lambda after: F.max(F.when(F.col("after") == after, median_seconds()))
     seconds = medians.groupBy("job_id").agg(side(False).alias("before_seconds"), side(True).alias("after_seconds"))
     n, k = F.col("runs").cast("double"), F.col("k").cast("double")
     p_value = F.least(F.lit(1.0), 2 * F.exp(-6 * k * k / (n * n * n + n * n)))

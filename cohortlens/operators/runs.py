@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas
 from cohortlens.functions import runs as R
 from cohortlens.operators.latest import latest_per_key
+from cohortlens.operators.medians import median_seconds, middle_values
 from cohortlens.operators.prefix import running_sums
 
 STATE_FIELDS = ["life_cycle_state", "result_state", "state_message", "user_cancelled_or_timedout"]
@@ -139,11 +140,10 @@ def duration_anomalies(runs: DataFrame, factor: float = 3.0, min_successes: int
     successful duration (jobs with at least ``min_successes`` successes)."""
     finished = runs.filter(F.col("end_time") != 0).withColumn(
         "duration_seconds", R.finished_duration_seconds())
-    medians = (finished.filter(F.col("result_state") == "SUCCESS")
-               .groupBy("job_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.median("duration_seconds").alias("job_median_seconds"))
-               .filter((F.col("_n") >= min_successes) & (F.col("job_median_seconds") > 0))
-               .drop("_n"))
+    succeeded = (finished.filter(F.col("result_state") == "SUCCESS")
+                 .select("job_id", (F.col("end_time") - F.col("start_time")).alias("ms")))
+    medians = (middle_values(succeeded, ["job_id"], "ms").filter(F.col("n") >= min_successes)
+               .select("job_id", median_seconds().alias("job_median_seconds")).filter(F.col("job_median_seconds") > 0))
     return (finished.join(medians, "job_id")
             .filter(F.col("duration_seconds") > F.lit(factor) * F.col("job_median_seconds"))
             .select("run_id", "job_id", R.result_or_unknown("result_state").alias("result_state"),

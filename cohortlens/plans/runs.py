@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.functions import runs as R
 from cohortlens.operators import duration_shifts as shifts
-from cohortlens.operators import run_samples, schedules
+from cohortlens.operators import failure_risk, run_samples, schedules
 from cohortlens.operators import runs as ops
 from cohortlens.operators.profile import profile_columns
+from cohortlens.session import output_path
 from cohortlens.sources.tables import job_defs, job_runs
 
 
@@ -143,3 +146,18 @@ def missed_schedule_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, when its run times shifted most and how sure that is."""
     return shifts.duration_shifts(_runs(spark, data_dir, ["job_id", "start_time", "end_time", "result_state"]))
+
+
+def run_failure_risk(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How likely each run of the last ``days`` days was to fail, judged at its start
+    by a model of the runs that ended before them. The model is kept as a table for
+    scoring new runs, with the log loss that it reached beside it."""
+    runs = _runs(spark, data_dir, ["job_id", "start_time", "end_time", "result_state", "trigger"])
+    contexts = failure_risk.run_contexts(runs.checkpoint()).checkpoint()
+    since = contexts.select(F.max("start_time") - days * R.MS_PER_DAY).scalar()
+    model_path = output_path(spark, data_dir, "run_failure_model")
+    (failure_risk.learn(contexts.filter((F.col("end_time") > 0) & (F.col("end_time") < since)))
+     .write.mode("overwrite").parquet(model_path))
+    scored = failure_risk.score(contexts.filter(F.col("start_time") >= since), spark.read.parquet(model_path)).checkpoint()
+    failure_risk.log_loss(scored).write.mode("overwrite").parquet(output_path(spark, data_dir, "run_failure_log_loss"))
+    return scored.select("run_id", "job_id", "start_time", "risk")
