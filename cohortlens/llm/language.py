@@ -8,6 +8,7 @@ word gets the same answer wherever it stands, so frequent words are read once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -168,11 +169,15 @@ def train(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text"
     model = LanguageModel(languages)
     if len(languages) < 2:
         return model
-    wanted = np.searchsorted(languages, sample["label"].to_pylist())
-    data, first, starts, ends, _ = _pieces(sample["text"].combine_chunks())
-    wanted, lengths = np.repeat(wanted, np.diff(first)), ends - starts
-    model.fit({int(n): (data[starts[lengths == n][:, None] + np.arange(n)], wanted[lengths == n])
-               for n in np.unique(lengths)}, steps)
+    pieces = defaultdict(list)
+    for batch in W.slices(sample.combine_chunks().to_batches()):  # keeps working arrays small
+        data, first, starts, ends, _ = _pieces(batch.column("text"))
+        wanted = np.repeat(np.searchsorted(languages, batch.column("label").to_pylist()), np.diff(first))
+        lengths = ends - starts
+        for n in np.unique(lengths):
+            own = lengths == n
+            pieces[int(n)].append((data[starts[own][:, None] + np.arange(n)], wanted[own]))
+    model.fit({n: tuple(np.concatenate(part) for part in zip(*parts, strict=True)) for n, parts in pieces.items()}, steps)
     return model
 
 
