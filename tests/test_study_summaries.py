@@ -8,6 +8,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brute_lowess import brute_lowess
 from cohortlens.operators import trends
@@ -83,3 +84,17 @@ def test_trend_band(spark):
     for year, own in fits.items():
         low, high = np.quantile(own, [0.01, 0.10]), np.quantile(own, [0.90, 0.99])
         assert low[0] <= found[year].lower <= low[1] and high[0] <= found[year].upper <= high[1]
+
+
+def test_trend_band_sends_no_resampled_rows_to_the_driver(spark):
+    rng = np.random.default_rng(9)
+    years = F.array(*[F.lit(year) for year in range(2000, 2012)])
+    table = spark.createDataFrame([(v,) for v in rng.normal(5, 1, 1_500).tolist()], "prevalence_per_1000 double").select(
+        F.explode(years).alias("year_published"), "prevalence_per_1000")
+    limit = "spark.sql.maxBroadcastTableBytes"
+    spark.conf.set(limit, "4m")  # 18,000 different studies drawn 100 times take far more
+    try:
+        found = trends.lowess_band_by_year(table, resamples=100).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert len(found) == 12 and all(4.8 < r.lower < r.fitted < r.upper < 5.2 for r in found)
