@@ -6,10 +6,12 @@ Layout under the table folder::
     data/v=000001/...      rows written by commit 1
     _commits/000001/       one JSON row: version, folders, batch ids
 
-``commit`` replaces the whole table.  ``upsert`` writes only the changed rows,
-as a folder of their own, and a reader folds the folders by key.  A folder is
-merged into the one before it once it holds half as many rows, so a table of n
-rows has at most about log2(n) folders and a row is rewritten about as often.
+``commit`` replaces the whole table.  ``upsert`` only appends the changed rows as
+they come, as a folder of their own, and a reader folds all folders by key in one
+shuffle, however many there are.  Folders are merged only to keep their number
+small: once there are more than ``MAX_FOLDERS``, the newest one absorbs those before
+it while they hold at most twice its rows.  So a table of n rows has at most about
+``MAX_FOLDERS`` + log2(n) folders, and most batches are merged without rewriting any.
 
 A commit is visible only once its commit record is complete (Spark's writer
 publishes the record's folder atomically at the end of the write).  A job
@@ -30,6 +32,10 @@ _COMMIT_SCHEMA = ("version long, snapshot string, batches array<string>, sizes m
                   "folders array<struct<path:string,rows:bigint>>, key string, order_col string")
 
 
+# Folders of upserted rows that a table may have before the newest are merged.
+MAX_FOLDERS = 8
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -60,18 +66,16 @@ class VersionedTable:
         """The rows that each batch had when it was last applied."""
         return {b: n for c in self._commits() for b, n in (c.sizes or {}).items()}
 
-    def read(self) -> DataFrame | None:
-        """The table as last committed, or None for an empty table."""
+    def read(self, columns: list[str] | None = None) -> DataFrame | None:
+        """The table as last committed, or None for an empty table.  ``columns``
+        limits what is read and shuffled; the key and order column are kept."""
         last = self.latest()
         if last is None:
             return None
-        if not last.folders:
-            return self.spark.read.parquet(last.snapshot)
-        return self._folded([f.path for f in last.folders], last.key, last.order_col)
-
-    def _folded(self, paths: list[str], key: str, order_col: str) -> DataFrame:
-        rows = self.spark.read.parquet(*paths)
-        return rows if len(paths) == 1 else upsert.fold(rows, key, order_col)
+        rows = self.spark.read.parquet(*([f.path for f in last.folders] if last.folders else [last.snapshot]))
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([c for c in (last.key, last.order_col) if c] + columns))
+        return upsert.fold(rows, last.key, last.order_col) if last.folders else rows
 
     def commit(self, snapshot: DataFrame, batches: list[str], sizes: dict[str, int] | None = None) -> int:
         """Write ``snapshot`` as the next version and record the batches it
@@ -86,17 +90,18 @@ class VersionedTable:
         winning, and record the batches applied.  Returns the new version number."""
         last = self.latest()
         version, path = self._next(last)
-        upsert.collapse(batch, key, order_col).write.mode("overwrite").parquet(path)
+        upsert.with_seen(batch, order_col).write.mode("overwrite").parquet(path)
         older = list(last.folders or [(last.snapshot, self.spark.read.parquet(last.snapshot).count())]) if last else []
         rows = self.spark.read.parquet(path).count()
         merged = [path]
-        while older and older[-1][1] <= 2 * rows:
+        crowded = len(older) >= MAX_FOLDERS
+        while crowded and older and older[-1][1] <= 2 * rows:
             absorbed, held = older.pop()
             merged.append(absorbed)
             rows += held
         if len(merged) > 1:
             path = f"{path}-merged"
-            self._folded(merged, key, order_col).write.mode("overwrite").parquet(path)
+            upsert.fold(self.spark.read.parquet(*merged), key, order_col).write.mode("overwrite").parquet(path)
             rows = self.spark.read.parquet(path).count()
         return self._record(version, path, batches, sizes, [*older, (path, rows)], key, order_col)
 

@@ -92,3 +92,13 @@ def test_a_small_merge_rewrites_no_older_rows(spark, scratch_dir):
         assert before <= {f.path for f in folders} and len(folders) <= 8
     out = {r.key: (r.v, r.n) for r in table.read().select("key", "v", F.size("_seen").alias("n")).collect()}
     assert out == {k: (f"new {k}", 2) if k < 40 else ("old", 1) for k in range(5_000)}
+
+
+def test_a_few_merges_write_each_row_once(spark, scratch_dir):
+    table = VersionedTable(spark, f"{scratch_dir}/few")
+    for n in range(5):
+        rows = spark.range(n * 50, n * 50 + 100).select(F.col("id").alias("key"), F.timestamp_seconds(F.lit(n)).alias("at"), F.lit(n).alias("v"))
+        table.upsert(rows, "key", "at", [f"batch-{n}"])
+    assert spark.read.parquet(f"{scratch_dir}/few/data/*").count() == 500
+    found = {r.key: (r.v, r.n) for r in table.read().select("key", "v", F.size("_seen").alias("n")).collect()}
+    assert found == {k: (min(k // 50, 4), 1 if k < 50 or k >= 250 else 2) for k in range(300)}
