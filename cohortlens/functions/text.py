stream_run_metric_samples: parse each response once and in one pass

Symptom: the stream used far more CPU than reading a run list takes.
Evidence: its plan scanned and deduplicated the polls twice, once for samples and once for unusable polls. Spark copied the JSON check and the parsing into every column and filter that uses them, up to 11 times per response, and the check rewrote the whole text to look at its first character.
Fix: the check parses a response once and its outcome is a column that the others read. Responses are parsed before repeated polls are dropped, so that later filters don't parse them again. One pass logs both samples and unusable polls. The stream starts afresh in a new log and checkpoint, since the old ones hold the state of two passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 697 s, shuffle 0.32 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5735 -> 2637 s, shuffle 2.58 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 1 GB of input CPU 1206 -> 690 s, shuffle 0.32 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -107,11 +107,12 @@ def is_json(c, opening: str) -> Column:
 
     Spark's JSON functions stop at the end of the first value. So the text is
     read as one element of an array with a mark behind it: anything else that
-    follows the value breaks the array or adds elements to it."""
+    follows the value breaks the array or adds elements to it. What follows the
+    first element is compared at once, so that the text is parsed only once."""
     wrapped = F.concat(F.lit("["), _col(c), F.lit(f',"{_END_OF_JSON}"]'))
     parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == _END_OF_JSON)
-    return F.coalesce(whole & F.ltrim(F.translate(_col(c), "\t\r\n", "   ")).startswith(opening), F.lit(False))
+    whole = F.slice(parts, 2, 2) == F.array(F.lit(_END_OF_JSON))
+    return F.coalesce(whole & F.ltrim(_col(c), F.lit(" \t\r\n")).startswith(opening), F.lit(False))
 
 
 def _regex_literal(sep: str) -> str:

@@ -35,13 +35,15 @@ def classify_polls(listings: DataFrame) -> DataFrame:
     valid = text.is_json("body", "{")
     reason = (F.when(~status_ok, F.lit("http_status"))
               .when(~valid, F.lit("invalid_json")))
-    return (listings
+    # the reason is a column of its own first: what depends on it reads it
+    # instead of checking the response again
+    return (listings.withColumn("reason", reason)
             .select("poll_id", "scrape_id", "instance", "job_key",
                     text.strip("job_key").alias("job_id"), "scraped_at", "received_at",
-                    "status_code", reason.alias("reason"),
-                    F.when(reason.isNull(), F.from_json("body", schemas.RUN_LIST_BODY)["runs"])
-                    .alias("runs"))
-            .withColumn("usable", F.col("reason").isNull()))
+                    "status_code", "reason",
+                    F.when(F.col("reason").isNull(), F.from_json("body", schemas.RUN_LIST_BODY)["runs"])
+                    .alias("runs"),
+                    F.col("reason").isNull().alias("usable")))
 
 
 def parse_polls(listings: DataFrame) -> DataFrame:
@@ -65,15 +67,16 @@ def quarantine(polls: DataFrame) -> DataFrame:
                                                  "status_code", "reason")
 
 
-def listed_runs(polls: DataFrame, scrape_wide: bool = False) -> DataFrame:
+def listed_runs(polls: DataFrame, scrape_wide: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per run listed in a usable poll (or, with ``scrape_wide``, in
-    a poll of a scrape whose polls are all usable)."""
+    a poll of a scrape whose polls are all usable), with any ``extra`` columns
+    of the poll carried along."""
     keep = F.col("scrape_usable") if scrape_wide else F.col("usable")
     run = F.col("run")
     return (polls.filter(keep)
-            .select("poll_id", "scrape_id", "instance", "scraped_at", "job_id",
+            .select("poll_id", "scrape_id", "instance", "scraped_at", "job_id", *extra,
                     F.explode("runs").alias("run"))
-            .select("poll_id", "scrape_id", "instance", "scraped_at", "job_id",
+            .select("poll_id", "scrape_id", "instance", "scraped_at", "job_id", *extra,
                     F.coalesce(run["run_id"], F.lit(0)).alias("run_id"),
                     F.coalesce(run["start_time"], F.lit(0)).alias("start_time"),
                     F.coalesce(run["end_time"], F.lit(0)).alias("end_time"),

@@ -76,6 +76,38 @@ def test_metric_sample_stream_matches_batch(spark, data_root, scratch_dir):
     assert_same_rows(got.toPandas(), listings.run_metric_samples(spark, d).toPandas())
 
 
+def test_metric_sample_stream_reads_each_poll_once(spark, scratch_dir):
+    """Made-up polls: repeated ones, unusable ones, and lists that are empty, missing or hold a null run."""
+    at = dt.datetime(2026, 1, 5, 8)
+    run = '{"run_id": 1, "start_time": 1000, "end_time": 3000, "state": {"result_state": "FAILED"}}'
+    polls = [(1, 1, " 7 ", 200, f'{{"runs": [{run}, {run}]}}'), (1, 1, " 7 ", 200, f'{{"runs": [{run}, {run}]}}'),
+             (2, 1, "8", 200, '{"runs": []}'), (3, 1, "9", 200, "{}"), (4, 1, "10", 200, '{"runs": [null]}'),
+             (5, 2, "7", 200, f'{{"runs": [{run}]}}'), (6, 2, "8", 503, None),
+             (7, 3, "7", 200, f'{{"runs": [{run}]}}'), (8, 3, "8", 200, f'{{"runs": [{run}]}} junk'),
+             (9, None, "7", 200, f'{{"runs": [{run}]}}'), (10, 4, None, None, f'{{"runs": [{run}]}}')]
+    landed = spark.createDataFrame(
+        [(poll, scrape, "host", job, at, at, status, body) for poll, scrape, job, status, body in polls],
+        "poll_id long, scrape_id long, instance string, job_key string, scraped_at timestamp, "
+        "received_at timestamp, status_code int, body string")
+    landed.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    stream = landing_stream(spark, f"{scratch_dir}/landing", "run_listings")
+    query = listing_streams.start_metric_samples(stream, f"{scratch_dir}/log", f"{scratch_dir}/ck")
+    wait_all([query])
+    batches = [p for p in query.recentProgress if p["numInputRows"]]
+    assert sum(p["numInputRows"] for p in batches) == len(polls)
+    assert all(len(p["stateOperators"]) == 1 for p in batches)
+    got = listing_streams.metric_samples_view(spark, f"{scratch_dir}/log")
+    want = ops.metric_samples(ops.parse_polls(landed))
+    assert got.count() == 10
+    assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_polls_are_classified_with_two_parses(spark, data_root):
+    """One to check the whole response and one to read its runs."""
+    polls = ops.classify_polls(spark.read.parquet(f"{data_root}/sf0.001/run_listings.parquet"))
+    assert polls._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
 def test_failure_alert_stream_emits_each_alert_once(spark, data_root, scratch_dir):
     d = f"{data_root}/sf0.01"
     out = f"{scratch_dir}/out"
