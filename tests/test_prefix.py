@@ -10,6 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators import listings, run_samples
 from cohortlens.operators.prefix import lag_across, lead_across, running_max_before, running_sums
 from cohortlens.sources.tables import job_runs
 from frames import assert_same_rows
@@ -97,3 +98,25 @@ def test_lag_across_chunks_matches_single_window(spark):
         actual = lag_across(df, ["k"], ["t", "id"], F.struct("t", "v"), n, "behind", F.floor(F.col("t") / 3))
         expected = df.withColumn("behind", F.lag(F.struct("t", "v"), n).over(w))
         assert_same_rows(actual.toPandas(), expected.toPandas())
+
+
+def test_lead_needs_no_join_and_takes_null_as_a_key(spark):
+    rows = _unique_rows() + [(None, t, 2000 + t, t) for t in (1, 2, 30, 70)] + [("a", None, 3000, 5)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, v int")
+    expected = df.withColumn("ahead", F.lead("v", 5).over(Window.partitionBy("k").orderBy("t", "id")))
+    for keep in (False, True):
+        actual = lead_across(df, ["k"], ["t", "id"], F.col("v"), 5, "ahead", F.floor(F.col("t") / 3), keep=keep)
+        assert "Join" not in actual._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(actual.toPandas(), expected.toPandas())
+
+
+def test_rows_without_a_key_show_no_samples_or_gaps(spark):
+    """A run without a job still counts for the period that samples cover."""
+    runs = spark.createDataFrame([(1, 1, 30_000, 40_000, "FAILED"), (None, 2, 120_000, 0, None)],
+                                 "job_id long, run_id long, start_time long, end_time long, result_state string")
+    samples = run_samples.sample_run_states(runs).collect()
+    assert [(r.job_id, r.ts.second, r.state) for r in sorted(samples)] == [
+        (1, 30, "UNKNOWN"), (1, 0, "FAILED"), (1, 30, "FAILED"), (1, 0, "FAILED")]
+    scrapes = spark.sql("SELECT instance, id AS scrape_id, timestamp_seconds(id * 600) AS scraped_at "
+                        "FROM range(3) CROSS JOIN VALUES ('a'), (NULL) AS t(instance)")
+    assert [r.instance for r in listings.scrape_gaps(scrapes).collect()] == ["a", "a"]
